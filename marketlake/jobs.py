@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.plans import master, quality, reports, warehouse
-from marketlake.sources.tables import read_input
+from marketlake.plans import approx, master, quality, reports, warehouse
+from marketlake.sources import feeds, files
+from marketlake.sources.tables import INPUT_COLUMNS, read_input
+from marketlake.streaming import jobs as streams
 from marketlake.store import Store
 
 _load_lock = threading.Lock()
@@ -208,3 +210,117 @@ def distinct_topics(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ["market_records", "listings", "daily_bars", "articles", "feed_responses"]
     return quality.landing_duplicates(dict(zip(names, _inputs(spark, source_dir, *names))))
+
+
+# ------------------------------------------------------------ feeds and files
+
+
+def _responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_input(spark, source_dir, "feed_responses")
+
+
+def _quarantined_ingest(spark: SparkSession, source_dir: str, decoded, name: str) -> DataFrame:
+    """Write the responses a decoder rejected and return its records."""
+    store = Store.for_source(spark, source_dir)
+    rejected = decoded.rejected.select(
+        F.lit(name).alias("table_name"), F.to_json(F.struct("request_no")).alias("source_key"), "reason",
+        F.col("body").alias("record"), F.col("batch_date").alias("load_date"),
+    )
+    store.write_days(rejected, "_quarantine_" + name, schemas.QUARANTINE, ["source_key"], by_month=True)
+    return decoded.records
+
+
+def ingest_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _quarantined_ingest(spark, source_dir, feeds.ingest_companies(_responses(spark, source_dir)),
+                               "ingest_companies")
+
+
+def ingest_markets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _quarantined_ingest(spark, source_dir, feeds.ingest_markets(_responses(spark, source_dir)),
+                               "ingest_markets")
+
+
+def ingest_candles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _quarantined_ingest(spark, source_dir, feeds.ingest_candles(_responses(spark, source_dir)),
+                               "ingest_candles")
+
+
+def ingest_news(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _quarantined_ingest(spark, source_dir, feeds.ingest_news(_responses(spark, source_dir)), "ingest_news")
+
+
+def news_request_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.news_request_windows(_responses(spark, source_dir))
+
+
+def news_select_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.news_select_responses(_responses(spark, source_dir))
+
+
+def write_raw_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write raw JSON Lines snapshots per feed and day into the store."""
+    root = Store.for_source(spark, source_dir).path("raw")
+    return files.write_raw_snapshots(_responses(spark, source_dir), root).cache()
+
+
+def publish_to_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish bars, news and listings to typed Parquet in the store."""
+    root = Store.for_source(spark, source_dir).path("lake")
+    return files.publish_to_lake(_responses(spark, source_dir), root).cache()
+
+
+def scan_file_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog of the raw snapshot files written for ``source_dir``."""
+    store = Store.for_source(spark, source_dir)
+    files.write_raw_snapshots(_responses(spark, source_dir), store.path("raw")).collect()
+    return files.scan_file_catalog(spark, store.path("raw"))
+
+
+# ------------------------------------------------------------ streams
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return Store.create(spark, "stream-" + name).root
+
+
+def stream_land_bars(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_land_bars(streams.input_stream(spark, source_dir, "daily_bars"),
+                                    _stream_root(spark, "bars")).select(*[c for c, _ in INPUT_COLUMNS["daily_bars"]])
+
+
+def stream_daily_market_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_daily_market_summary(streams.input_stream(spark, source_dir, "daily_bars"),
+                                               _stream_root(spark, "market-summary"))
+
+
+def stream_news_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_news_by_hour(streams.input_stream(spark, source_dir, "articles"),
+                                       _stream_root(spark, "news-hours"))
+
+
+def stream_ticker_mentions_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.stream_ticker_mentions_hourly(
+        streams.input_stream(spark, source_dir, "articles"), read_input(spark, source_dir, "articles"),
+        _stream_root(spark, "mentions"),
+    )
+
+
+def stream_fact_candles(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = warehouse_store(spark, source_dir)
+    return streams.stream_fact_candles(streams.input_stream(spark, source_dir, "daily_bars"), store,
+                                       _stream_root(spark, "candles"))
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_distinct_tickers_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_tickers_per_day(read_input(spark, source_dir, "daily_bars"))
+
+
+def approx_volume_quantiles_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_volume_quantiles_by_sector(warehouse_store(spark, source_dir))
+
+
+def approx_top_mentioned_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_mentioned_tickers(read_input(spark, source_dir, "articles"))
