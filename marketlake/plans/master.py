@@ -393,3 +393,51 @@ def company_delta(store: Store) -> DataFrame:
         F.col("sic_industry").alias("company_sic_industry"), F.col("sic_sector").alias("company_sic_sector"),
         day.alias(LOAD_DATE),
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views).
+_BLANK_RE = r"'^[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]*$'"
+
+
+def _nb(col: str) -> str:
+    return f"CASE WHEN NOT regexp_matches({col}, {_BLANK_RE}) THEN {col} END"
+
+
+BUILD_REGIONS_SQL = f"""
+WITH r AS (SELECT snapshot_date, rec_pos, {_nb('region')} AS region_name, {_nb('local_open')} AS o,
+                  {_nb('local_close')} AS c FROM market_records),
+k AS (SELECT * FROM r WHERE region_name IS NOT NULL AND o IS NOT NULL AND c IS NOT NULL),
+f AS (SELECT *, row_number() OVER (PARTITION BY region_name ORDER BY snapshot_date, rec_pos) AS rn FROM k)
+SELECT CAST(row_number() OVER (ORDER BY snapshot_date, rec_pos) AS BIGINT) AS region_id, region_name,
+       o AS region_local_open, c AS region_local_close, CAST(snapshot_date AS TIMESTAMP) AS region_update_time_stamp
+FROM f WHERE rn = 1
+"""
+
+BUILD_INDUSTRIES_SQL = f"""
+WITH r AS (SELECT snapshot_date, request_no, page_no, rec_pos, {_nb('industry')} AS i, {_nb('sector')} AS s
+           FROM listings),
+k AS (SELECT * FROM r WHERE i IS NOT NULL AND s IS NOT NULL),
+f AS (SELECT *, row_number() OVER (PARTITION BY i, s ORDER BY snapshot_date, request_no, page_no, rec_pos) AS rn
+      FROM k)
+SELECT CAST(row_number() OVER (ORDER BY snapshot_date, request_no, page_no, rec_pos) AS BIGINT) AS industry_id,
+       i AS industry_name, s AS industry_sector, CAST(snapshot_date AS TIMESTAMP) AS industry_update_time_stamp
+FROM f WHERE rn = 1
+"""
+
+BUILD_EXCHANGES_SQL = f"""
+WITH r AS (SELECT snapshot_date, rec_pos, {_nb('region')} AS region_name, {_nb('local_open')} AS o,
+                  {_nb('local_close')} AS c, {_nb('primary_exchanges')} AS pe FROM market_records),
+reg AS (SELECT region_name, snapshot_date AS stored, region_id FROM ({BUILD_REGIONS_SQL.replace(
+    'CAST(snapshot_date AS TIMESTAMP) AS region_update_time_stamp', 'snapshot_date')})
+        ),
+l AS (SELECT snapshot_date, rec_pos, region_name, string_split(pe, ', ') AS parts FROM r
+      WHERE region_name IS NOT NULL AND pe IS NOT NULL),
+p AS (SELECT snapshot_date, rec_pos, region_name, parts, unnest(range(1, len(parts) + 1)) AS i FROM l),
+j AS (SELECT p.snapshot_date, p.rec_pos, p.i, parts[p.i] AS exchange_name, reg.region_id FROM p
+      JOIN reg ON p.region_name = reg.region_name AND reg.stored <= p.snapshot_date),
+f AS (SELECT *, row_number() OVER (PARTITION BY exchange_name ORDER BY snapshot_date, rec_pos, i) AS rn FROM j)
+SELECT CAST(row_number() OVER (ORDER BY snapshot_date, rec_pos, i) AS BIGINT) AS exchange_id,
+       CAST(region_id AS BIGINT) AS exchange_region_id, exchange_name,
+       CAST(snapshot_date AS TIMESTAMP) AS company_update_time_stamp
+FROM f WHERE rn = 1
+"""

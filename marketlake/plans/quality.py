@@ -137,3 +137,95 @@ def distinct_topics(articles: DataFrame) -> DataFrame:
         .groupBy(F.col("t.topic").alias("topic_name"))
         .agg(F.count(F.lit(1)).alias("n_mentions"))
     )
+
+
+# Reference SQL (DuckDB, over the landed tables as views) stating what the
+# queries above return.
+
+# Blank test in RE2 syntax: Unicode separators, ASCII controls that count as
+# space, and the information separators U+001C to U+001F.
+BLANK_RE = r"'^[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]*$'"
+
+
+def _nb(col: str) -> str:
+    return f"CASE WHEN NOT regexp_matches({col}, {BLANK_RE}) THEN {col} END"
+
+
+LATE_BARS_SQL = """
+WITH d AS (SELECT DISTINCT batch_date, page_no, rec_pos, ts FROM daily_bars),
+o AS (SELECT batch_date, CAST(epoch_ms(ts) AS DATE) AS own FROM d)
+SELECT batch_date,
+       CAST(count(*) AS BIGINT) AS n_bars,
+       CAST(count(*) FILTER (WHERE own IS NOT NULL AND own <> batch_date) AS BIGINT) AS n_late,
+       CAST(count(*) FILTER (WHERE own IS NOT NULL AND own < batch_date) AS BIGINT) AS n_earlier
+FROM o GROUP BY batch_date
+"""
+
+LANDING_DUPLICATES_SQL = """
+SELECT 'market_records' AS table_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT snapshot_date, rec_pos FROM market_records)) AS BIGINT) AS n_positions
+FROM market_records
+UNION ALL
+SELECT 'listings', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT snapshot_date, request_no, page_no, rec_pos FROM listings)) FROM listings
+UNION ALL
+SELECT 'daily_bars', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT batch_date, page_no, rec_pos FROM daily_bars)) FROM daily_bars
+UNION ALL
+SELECT 'articles', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT batch_date, window_no, page_no, rec_pos FROM articles)) FROM articles
+UNION ALL
+SELECT 'feed_responses', count(*), (SELECT count(DISTINCT request_no) FROM feed_responses) FROM feed_responses
+"""
+LANDING_DUPLICATES_SQL = (
+    "SELECT table_name, n_rows, n_positions, CAST(n_rows - n_positions AS BIGINT) AS n_extra FROM ("
+    + LANDING_DUPLICATES_SQL + ")"
+)
+
+TYPED_BARS_SQL = """
+SELECT DISTINCT batch_date, page_no, rec_pos, "T" AS company_ticket, v AS volume, vw AS volume_weighted,
+       o AS open, c AS close, h AS high, l AS low, epoch_ms(ts) AS time_stamp, n AS num_of_trades,
+       coalesce(otc, false) AS is_otc
+FROM daily_bars
+"""
+
+LATEST_LISTING_SNAPSHOT_SQL = """
+SELECT * FROM listings WHERE snapshot_date = (SELECT max(snapshot_date) FROM listings)
+"""
+
+SPLIT_EXCHANGE_LISTS_SQL = f"""
+WITH r AS (SELECT DISTINCT snapshot_date, rec_pos, region, primary_exchanges FROM market_records),
+s AS (SELECT snapshot_date, rec_pos, region, string_split(primary_exchanges, ', ') AS parts FROM r
+      WHERE {_nb('primary_exchanges')} IS NOT NULL),
+e AS (SELECT snapshot_date, rec_pos, region, parts, unnest(range(1, len(parts) + 1)) AS i FROM s)
+SELECT snapshot_date, rec_pos, CAST(i - 1 AS INTEGER) AS part_no, region, parts[i] AS exchange_name FROM e
+"""
+
+_TEN = ["exchange", "industry", "sector", "sic", "name", "ticker", "category", "currency", "location"]
+
+CLEAN_LISTINGS_SQL = (
+    "WITH c AS (SELECT snapshot_date, "
+    + ", ".join(f"{_nb(f)} AS {f}" for f in _TEN)
+    + ', "isDelisted" AS is_delisted FROM listings) '
+    + "SELECT snapshot_date, exchange, industry, sector, sic, name, ticker, is_delisted, category, currency, "
+    + "location, CAST(count(*) AS BIGINT) AS n_rows FROM c WHERE "
+    + " AND ".join(f"{f} IS NOT NULL" for f in _TEN + ["is_delisted"])
+    + " GROUP BY ALL"
+)
+
+SIC_CONFLICTS_SQL = f"""
+WITH c AS (SELECT {_nb('sic')} AS sic, {_nb('"sicIndustry"')} AS ind, {_nb('"sicSector"')} AS sec FROM listings),
+t AS (SELECT sic, ind, sec, count(*) AS n FROM c
+      WHERE sic IS NOT NULL AND ind IS NOT NULL AND sec IS NOT NULL GROUP BY ALL)
+SELECT 'code' AS kind, sic AS value, CAST(count(*) AS BIGINT) AS n_variants, CAST(sum(n) AS BIGINT) AS n_rows
+FROM t GROUP BY sic HAVING count(*) >= 2
+UNION ALL
+SELECT 'pair', ind || '|' || sec, CAST(count(*) AS BIGINT), CAST(sum(n) AS BIGINT)
+FROM t GROUP BY ind, sec HAVING count(*) >= 2
+"""
+
+DISTINCT_TOPICS_SQL = """
+WITH a AS (SELECT DISTINCT ON (batch_date, window_no, page_no, rec_pos) topics FROM articles),
+e AS (SELECT unnest(topics) AS t FROM a)
+SELECT t.topic AS topic_name, CAST(count(*) AS BIGINT) AS n_mentions FROM e WHERE t.topic IS NOT NULL GROUP BY 1
+"""

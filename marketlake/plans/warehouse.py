@@ -366,3 +366,42 @@ def warehouse_table(store: Store, name: str) -> DataFrame:
     """A stored warehouse table with its public columns."""
     schema = schemas.WAREHOUSE_TABLES[name]
     return store.read(name, schema).select(*schemas.public(schema))
+
+
+# Reference SQL (DuckDB, over the landed tables as views).
+_SELECTED_ARTICLES = """
+a AS (SELECT DISTINCT ON (batch_date, window_no, page_no, rec_pos) * FROM articles),
+k AS (SELECT batch_date, count(*) FILTER (WHERE window_no = 1) AS k FROM a GROUP BY batch_date),
+s AS (SELECT a.* FROM a JOIN k USING (batch_date)
+      WHERE (k.k < 1000 AND window_no = 1) OR (k.k = 1000 AND window_no IN (2, 3)) OR k.k > 1000)
+"""
+
+BUILD_DIM_TIME_SQL = """
+WITH d AS (SELECT batch_date AS date FROM daily_bars UNION SELECT batch_date FROM articles)
+SELECT CAST(row_number() OVER (ORDER BY date) AS BIGINT) AS time_id, date, strftime(date, '%A') AS day_of_week,
+       strftime(date, '%B') AS month, CAST(quarter(date) AS VARCHAR) AS quarter, CAST(year(date) AS INTEGER) AS year
+FROM d
+"""
+
+BUILD_DIM_TOPICS_SQL = f"""
+WITH {_SELECTED_ARTICLES},
+e AS (SELECT batch_date, window_no, page_no, rec_pos, topics, unnest(range(1, len(topics) + 1)) AS i FROM s),
+f AS (SELECT topics[i].topic AS topic_name, batch_date, window_no, page_no, rec_pos, i FROM e
+      WHERE topics[i].topic IS NOT NULL),
+g AS (SELECT *, row_number() OVER (PARTITION BY topic_name ORDER BY batch_date, window_no, page_no, rec_pos, i) AS rn
+      FROM f)
+SELECT CAST(row_number() OVER (ORDER BY batch_date, window_no, page_no, rec_pos, i) AS BIGINT) AS topic_id, topic_name
+FROM g WHERE rn = 1
+"""
+
+BUILD_DIM_NEWS_SQL = f"""
+WITH {_SELECTED_ARTICLES},
+t AS ({BUILD_DIM_TIME_SQL})
+SELECT CAST(row_number() OVER (ORDER BY batch_date, window_no, page_no, rec_pos) AS BIGINT) AS new_id,
+       title AS new_title, url AS new_url, time_published AS new_time_published, authors AS new_authors,
+       summary AS new_summary, source AS new_source, overall_sentiment_score AS new_overall_sentiment_score,
+       overall_sentiment_label AS new_overall_sentiment_label, CAST(t.time_id AS BIGINT) AS news_time_id
+FROM s JOIN t ON t.date = s.batch_date
+WHERE title IS NOT NULL AND url IS NOT NULL AND time_published IS NOT NULL
+  AND overall_sentiment_score IS NOT NULL AND overall_sentiment_label IS NOT NULL
+"""

@@ -151,3 +151,13 @@ def selected_news(responses: DataFrame) -> Decoded:
     decoded = ingest_news(responses)
     kept = news_select_responses(responses).select("request_no")
     return Decoded(decoded.records.join(kept, "request_no", "left_semi"), decoded.rejected)
+
+
+# Reference SQL (DuckDB, over feed_responses as a view).
+NEWS_REQUEST_WINDOWS_SQL = """
+WITH d AS (SELECT DISTINCT batch_date FROM feed_responses WHERE feed = 'news'),
+w AS (SELECT * FROM (VALUES (1, 'T0000', 'T2359'), (2, 'T0000', 'T1200'), (3, 'T1201', 'T2359')) v(no, f, t))
+SELECT batch_date, CAST(w.no AS INTEGER) AS window_no, strftime(batch_date, '%Y%m%d') || w.f AS time_from,
+       strftime(batch_date, '%Y%m%d') || w.t AS time_to
+FROM d JOIN w ON true
+"""
