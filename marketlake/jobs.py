@@ -122,12 +122,12 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def resume_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load up to the median day, stop, then resume over the whole input,
     in a store of its own; the result equals one full load."""
-    markets, listings, bars, articles = _inputs(spark, source_dir, "market_records", "listings", "daily_bars",
-                                                "articles")
-    store = Store.create(spark, "resume")
-    master.refresh_master(store, markets, listings)
+    listings, bars, articles = _inputs(spark, source_dir, "listings", "daily_bars", "articles")
+    store = Store.create(spark, "resume").with_master_of(master_store(spark, source_dir))
     days = warehouse.load_days(listings, bars, articles)
-    median = days.agg(F.percentile_disc(F.lit(0.5), F.col("load_date")).alias("m")).first()["m"]
+    median = days.agg(
+        F.date_from_unix_date(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(load_date))")).alias("m")
+    ).first()["m"]
     warehouse.load_warehouse(store, listings, bars, articles, through=median)
     return warehouse.load_warehouse(store, listings, bars, articles)
 

@@ -22,21 +22,40 @@ def check_columns(not_null: list[str] = (), max_length: dict[str, int] | None =
     return reason
 
 
-def check_unique(df: DataFrame, keys: list[str], table: str) -> None:
-    """Raise when a key value occurs more than once."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ConstraintViolation(f"{table}: key {keys} repeats, e.g. {dup[0].asDict()}")
+def unique_violations(df: DataFrame, keys: list[str], table: str) -> DataFrame:
+    """(rule, example) rows for key values that occur more than once."""
+    dup = df.groupBy(*keys).count().where(F.col("count") > 1)
+    return dup.select(F.lit(f"{table}: unique {keys}").alias("rule"), F.to_json(F.struct(*keys)).alias("example"))
 
 
-def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str) -> None:
-    """Raise when a non-null reference has no parent row."""
+def foreign_key_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str) -> DataFrame:
+    """(rule, example) rows for non-null references without a parent."""
     orphans = (
         child.where(F.col(fk).isNotNull())
         .select(F.col(fk).alias("_fk"))
         .join(parent.select(F.col(pk).alias("_fk")), "_fk", "left_anti")
-        .limit(1)
-        .collect()
     )
-    if orphans:
-        raise ConstraintViolation(f"{table}: {fk}={orphans[0]['_fk']} has no parent {pk}")
+    return orphans.select(F.lit(f"{table}: {fk} references {pk}").alias("rule"),
+                          F.col("_fk").cast("string").alias("example"))
+
+
+def enforce(violations: list[DataFrame]) -> None:
+    """Run every rule in one job; raise on the first violation found."""
+    if not violations:
+        return
+    union = violations[0]
+    for v in violations[1:]:
+        union = union.unionByName(v)
+    found = union.limit(1).collect()
+    if found:
+        raise ConstraintViolation(f"{found[0]['rule']} broken, e.g. {found[0]['example']}")
+
+
+def check_unique(df: DataFrame, keys: list[str], table: str) -> None:
+    """Raise when a key value occurs more than once."""
+    enforce([unique_violations(df, keys, table)])
+
+
+def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str) -> None:
+    """Raise when a non-null reference has no parent row."""
+    enforce([foreign_key_violations(child, fk, parent, pk, table)])

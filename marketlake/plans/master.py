@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions import blank_to_null, is_decimal_integer, midnight, split_list
-from marketlake.operators.checks import check_foreign_key, check_unique
+from marketlake.operators.checks import enforce, foreign_key_violations, unique_violations
 from marketlake.operators.firsts import first_per_key
 from marketlake.operators.keys import assign_ids, next_id
 from marketlake.store import LOAD_DATE, Store
@@ -302,7 +302,6 @@ def refresh_master(store: Store, market_records: DataFrame, listings: DataFrame,
         exchanges_new = new_exchanges(markets, regions, prior, next_id(prior, "exchange_id"))
         store.write_days(exchanges_new, "exchanges", schemas.EXCHANGES, ["exchange_id"], by_month=True, start=start)
         exchanges = store.read("exchanges", schemas.EXCHANGES)
-        check_foreign_key(exchanges, "exchange_region_id", regions, "region_id", "exchanges")
 
         prior = store.read_before("industries", schemas.INDUSTRIES, start)
         store.write_days(new_industries(lists, prior, next_id(prior, "industry_id")), "industries",
@@ -319,8 +318,6 @@ def refresh_master(store: Store, market_records: DataFrame, listings: DataFrame,
         quarantined = quarantine_rows(outcome.quarantined, "sicindustries", ["sic", "sic_industry", "sic_sector"],
                                       "code_already_stored")
         sics = store.read("sicindustries", schemas.SIC_INDUSTRIES)
-        check_unique(sics, ["sic_id"], "sicindustries")
-        check_unique(sics, ["sic_industry", "sic_sector"], "sicindustries")
 
         rows = company_rows(lists, exchanges, industries, sics).cache()
         prior = store.read_before("companies", schemas.COMPANIES, start)
@@ -332,10 +329,18 @@ def refresh_master(store: Store, market_records: DataFrame, listings: DataFrame,
         store.write_days(quarantined, QUARANTINE_TABLE, schemas.QUARANTINE, ["table_name"], by_month=True,
                          start=start)
         companies = store.read("companies", schemas.COMPANIES)
-        check_unique(companies, ["company_ticket", "company_is_delisted"], "companies")
-        check_foreign_key(companies, "company_exchange_id", exchanges, "exchange_id", "companies")
-        check_foreign_key(companies, "company_industry_id", industries, "industry_id", "companies")
-        check_foreign_key(companies, "company_sic_id", sics, "sic_id", "companies")
+        enforce([
+            unique_violations(regions, ["region_name"], "regions"),
+            unique_violations(exchanges, ["exchange_name"], "exchanges"),
+            foreign_key_violations(exchanges, "exchange_region_id", regions, "region_id", "exchanges"),
+            unique_violations(industries, ["industry_name", "industry_sector"], "industries"),
+            unique_violations(sics, ["sic_id"], "sicindustries"),
+            unique_violations(sics, ["sic_industry", "sic_sector"], "sicindustries"),
+            unique_violations(companies, ["company_ticket", "company_is_delisted"], "companies"),
+            foreign_key_violations(companies, "company_exchange_id", exchanges, "exchange_id", "companies"),
+            foreign_key_violations(companies, "company_industry_id", industries, "industry_id", "companies"),
+            foreign_key_violations(companies, "company_sic_id", sics, "sic_id", "companies"),
+        ])
 
         snapshot_days = (
             market_records.select("snapshot_date").union(listings.select("snapshot_date")).where(window).distinct()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions import calendar_attributes, midnight, parse_number, round_volume
-from marketlake.operators.checks import check_foreign_key
+from marketlake.operators.checks import enforce, foreign_key_violations
 from marketlake.operators.firsts import first_per_key, keep_last_per_key
 from marketlake.operators.keys import assign_ids, next_id
 from marketlake.operators.versions import match_current_version, version_ranges
@@ -275,6 +275,12 @@ def _load_range(store: Store, days: DataFrame, bars: DataFrame, articles: DataFr
 
     # Candles.
     candles = candle_rows(bars, ranges, dim_time).cache()
+    accepted = candles.where(F.col("_reason").isNull())
+    enforce([
+        foreign_key_violations(accepted, "candle_company_id", dim_companies, "company_id", "fact_candles"),
+        foreign_key_violations(accepted.where(F.col("candles_time_id").isNull()).withColumn("candles_time_id",
+                               F.lit(-1).cast("long")), "candles_time_id", dim_time, "time_id", "fact_candles"),
+    ])
     prior = store.read_before("fact_candles", schemas.FACT_CANDLES, start)
     store.write_days(new_fact_candles(candles, next_id(prior, "candle_id")), "fact_candles", schemas.FACT_CANDLES,
                      ["candle_id"])
@@ -303,6 +309,10 @@ def _load_range(store: Store, days: DataFrame, bars: DataFrame, articles: DataFr
     links = title_links(stored_articles, dim_news).checkpoint()
 
     topic_rows = topic_bridge_rows(stored_articles, links, dim_topics).cache()
+    enforce([
+        foreign_key_violations(topic_rows, "matched_new_id", dim_news, "new_id", "fact_news_topics"),
+        foreign_key_violations(topic_rows, "topic_id", dim_topics, "topic_id", "fact_news_topics"),
+    ])
     prior = store.read_before("fact_news_topics", schemas.FACT_NEWS_TOPICS, start)
     ok = topic_rows.where(F.col("relevance").isNotNull())
     store.write_days(
@@ -320,6 +330,8 @@ def _load_range(store: Store, days: DataFrame, bars: DataFrame, articles: DataFr
     )
 
     company_rows = company_bridge_rows(stored_articles, links, ranges).cache()
+    enforce([foreign_key_violations(company_rows, "new_company_company_id", dim_companies, "company_id",
+                                    "fact_news_companies")])
     ok = company_rows.where(F.col("relevance").isNotNull() & F.col("sentiment").isNotNull())
     joined = ok.join(links, ARTICLE_POSITION)
     prior = store.read_before("fact_news_companies", schemas.FACT_NEWS_COMPANIES, start)

@@ -28,6 +28,10 @@ LOAD_LOG_SCHEMA = StructType(
     ]
 )
 
+# Tables of the master-data refresh; a warehouse store may read them from
+# another store.
+MASTER_DATA = {"regions", "exchanges", "industries", "sicindustries", "companies", "_quarantine_master"}
+
 _registry: dict[tuple[str, str], "Store"] = {}
 _registry_lock = threading.Lock()
 
@@ -35,9 +39,10 @@ _registry_lock = threading.Lock()
 class Store:
     """A folder of Parquet tables partitioned by ``load_date``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, master_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.master_root = master_root.rstrip("/") if master_root else None
 
     @classmethod
     def create(cls, spark: SparkSession, name: str = "store") -> "Store":
@@ -60,8 +65,15 @@ class Store:
             return store
 
     def path(self, table: str) -> str:
+        if self.master_root and table in MASTER_DATA:
+            return f"{self.master_root}/{table}"
         return f"{self.root}/{table}"
 
+    def with_master_of(self, other: "Store") -> "Store":
+        """This store, reading its master tables from ``other``."""
+        self.master_root = other.root
+        return self
+
     def read(self, table: str, schema: StructType, by_month: bool = False) -> DataFrame:
         """The stored table, or an empty one of the same schema. Tables kept
         in month partitions read with their ``load_month`` column only when
@@ -120,8 +132,12 @@ class Store:
                 )
                 out = out.unionByName(carried)
         keys = [part] + list(order or [])
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        if by_month:
+            # A month of a small table is one file.
+            out = out.repartition(part).sortWithinPartitions(*keys)
+        else:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
