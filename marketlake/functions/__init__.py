@@ -9,6 +9,9 @@ from marketlake.functions.text import (
 )
 from marketlake.functions.times import (
     calendar_attributes,
+    changed_on,
+    previous_day_labels,
+    truncate_timestamp,
     epoch_ms_to_timestamp,
     epoch_ms_utc_date,
     midnight,
@@ -24,6 +27,9 @@ __all__ = [
     "location_country",
     "split_list",
     "calendar_attributes",
+    "changed_on",
+    "previous_day_labels",
+    "truncate_timestamp",
     "epoch_ms_to_timestamp",
     "epoch_ms_utc_date",
     "midnight",

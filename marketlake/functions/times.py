@@ -81,3 +81,27 @@ def ntz_as_utc_instant(c: str | Column) -> Column:
 def instant_as_utc_ntz(c: str | Column) -> Column:
     """The inverse of ``ntz_as_utc_instant``: an instant's UTC wall time."""
     return F.timestamp_add("SECOND", F.unix_seconds(_col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def previous_day_labels(run_date: str | Column) -> dict[str, Column]:
+    """The business day a daily run loads (the previous calendar day) and
+    its labels for requests (yyyy-MM-dd) and file names (yyyy_MM_dd)."""
+    day = F.date_sub(_col(run_date), 1)
+    return {
+        "batch_date": day,
+        "request_day": F.date_format(day, "yyyy-MM-dd"),
+        "file_day": F.date_format(day, "yyyy_MM_dd"),
+    }
+
+
+def truncate_timestamp(c: str | Column, unit: str) -> Column:
+    """Truncate to ``unit`` (day, month, year, ...)."""
+    return F.date_trunc(unit, _col(c))
+
+
+def changed_on(c: str | Column, day) -> Column:
+    """True for stamps on ``day`` (from its midnight up to, not including,
+    the next one), written as a range so the filter reaches the scan."""
+    start = F.lit(day).cast("date").cast("timestamp_ntz")
+    end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
+    return (_col(c) >= start) & (_col(c) < end)

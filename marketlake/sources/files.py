@@ -135,3 +135,20 @@ def scan_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "value string")
     return spark.read.text(paths)
+
+
+def json_to_parquet(spark: SparkSession, snapshot_root: str, dst: str, schema: StructType) -> int:
+    """Convert the newest JSON Lines snapshot under ``snapshot_root`` to
+    Parquet at ``dst`` with a fixed schema; no snapshot is a no-op.
+    Returns the number of rows written."""
+    newest = scan_file_catalog(spark, snapshot_root).where("is_newest").select("path").collect()
+    if not newest:
+        return 0
+    rows = spark.read.schema(schema).json([r["path"] for r in newest])
+    rows.write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst).count()
+
+
+def query_to_parquet(spark: SparkSession, query: str, dst: str, args: dict | None = None) -> None:
+    """Save a SQL query's result as a Parquet folder."""
+    spark.sql(query, args or {}).write.mode("overwrite").parquet(dst)

@@ -79,3 +79,17 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df.select(parse_published("s"), epoch_ms_to_timestamp("ms"), blank_to_null("s"))._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_day_helpers(spark):
+    from marketlake.functions import changed_on, previous_day_labels, truncate_timestamp
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 2, 0, 0), dt.date(2024, 1, 3)), (dt.datetime(2024, 1, 2, 23, 59, 59, 999999), None),
+         (dt.datetime(2024, 1, 3, 0, 0), None)],
+        "ts timestamp_ntz, run date",
+    )
+    assert [r[0] for r in df.select(changed_on("ts", dt.date(2024, 1, 2))).collect()] == [True, True, False]
+    labels = df.select(*[v.alias(k) for k, v in previous_day_labels("run").items()]).first()
+    assert tuple(labels) == (dt.date(2024, 1, 2), "2024-01-02", "2024_01_02")
+    assert df.select(truncate_timestamp("ts", "month")).first()[0] == dt.datetime(2024, 1, 1)
