@@ -400,7 +400,7 @@ def company_delta(store: Store) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the landed tables as views).
+# Expected-result SQL (DuckDB, over the landed tables as views).
 _BLANK_RE = r"'^[\pZ\t\n\x0b\x0c\r\x1c-\x1f\x85]*$'"
 
 

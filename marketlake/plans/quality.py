@@ -139,7 +139,7 @@ def distinct_topics(articles: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the landed tables as views) stating what the
+# Expected-result SQL (DuckDB, over the landed tables as views) stating what the
 # queries above return.
 
 # Blank test in RE2 syntax: Unicode separators, ASCII controls that count as

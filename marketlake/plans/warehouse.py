@@ -380,7 +380,7 @@ def warehouse_table(store: Store, name: str) -> DataFrame:
     return store.read(name, schema).select(*schemas.public(schema))
 
 
-# Reference SQL (DuckDB, over the landed tables as views).
+# Expected-result SQL (DuckDB, over the landed tables as views).
 _SELECTED_ARTICLES = """
 a AS (SELECT DISTINCT ON (batch_date, window_no, page_no, rec_pos) * FROM articles),
 k AS (SELECT batch_date, count(*) FILTER (WHERE window_no = 1) AS k FROM a GROUP BY batch_date),

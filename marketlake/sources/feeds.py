@@ -153,7 +153,7 @@ def selected_news(responses: DataFrame) -> Decoded:
     return Decoded(decoded.records.join(kept, "request_no", "left_semi"), decoded.rejected)
 
 
-# Reference SQL (DuckDB, over feed_responses as a view).
+# Expected-result SQL (DuckDB, over feed_responses as a view).
 NEWS_REQUEST_WINDOWS_SQL = """
 WITH d AS (SELECT DISTINCT batch_date FROM feed_responses WHERE feed = 'news'),
 w AS (SELECT * FROM (VALUES (1, 'T0000', 'T2359'), (2, 'T0000', 'T1200'), (3, 'T1201', 'T2359')) v(no, f, t))

@@ -1,6 +1,6 @@
 """The set-based master refresh equals a literal snapshot-by-snapshot load.
 
-The reference walks snapshots in date order and records in landing order,
+The literal load below walks snapshots in date order and records in landing order,
 storing a key the first time it appears, exactly as the builders' rules
 say; all five tables, ids included, must match the Spark refresh.
 """

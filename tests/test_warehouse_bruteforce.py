@@ -1,6 +1,6 @@
 """The set-based warehouse load equals a literal day-by-day load.
 
-The reference below walks the load days in order and applies each table's
+The literal load below walks the load days in order and applies each table's
 rules row by row in plain Python, seeing only what earlier days stored. It
 runs on the smallest landed tables and the odd copy, and every warehouse
 table, ids included, must match the Spark load.
