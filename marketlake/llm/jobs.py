@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import decontaminate, jaccard, licenses, packing, pii, quality, shards, urls
+from marketlake.llm import decontaminate, jaccard, licenses, packing, passages, pii, quality, repeats, shards, urls
 from marketlake.llm.tables import read_table
 
 
@@ -14,6 +14,11 @@ def license_texts(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that recur, perhaps with small changes."""
+    return passages.find_passages(read_table(spark, folder, "documents"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by 90 percent."""
     return jaccard.similarity_components(read_table(spark, folder, "documents"), words=3, percent=90)
@@ -36,6 +41,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, folder, "documents"))
 
 
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing all repeated strings of 400 bytes leaves of documents."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold personal data. Counts and digest cover the
     well-formed spans, ``spans`` also those that the classifier adds."""
