@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.tables import stored
+from marketlake.llm.tables import broadcast_marks, is_marked, stored
 from marketlake.llm.words import rows_of, window_hashes
 
 UNITS = (
@@ -28,8 +28,6 @@ UNITS = (
 NUMBER = re.compile(rb"[-+$]?[0-9][0-9.,/:]*")
 EDGES = (string.punctuation.replace("%", "")).encode()
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, np.uint64(3)
-# Size of the table of hashed benchmark windows that every task gets.
-FILTER_BITS = 22
 MIN_WORDS = 5
 # A task's vocabulary starts anew beyond this many words.
 VOCABULARY_WORDS = 100_000
@@ -95,7 +93,7 @@ def _template_windows(table: DataFrame, id_column: str, sizes: list[int], likely
                     filled = np.concatenate([[0], np.cumsum(slot)])
                     keep = 2 * (filled[size:] - filled[:-size]) <= size
                     if likely is not None:
-                        keep &= likely.value[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                        keep &= is_marked(likely, hashes)
                     for at in np.flatnonzero(keep):
                         run = slice(at, at + size)
                         found["id"].append(key)
@@ -124,16 +122,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
     ``window`` words are matched as a whole; those of fewer than 5 words, and
     null or empty texts, match nothing. Repeated rows give one result.
     """
-    spark = docs.sparkSession
     items = _template_windows(benchmark, "item_id", list(range(MIN_WORDS, window + 1)))
     items = stored(items.where(F.col("size") == F.least("n_words", F.lit(window))).dropDuplicates(["id", "at", "size", "key"]))
     sizes = [row.size_ for row in items.select(F.col("size").alias("size_")).distinct().collect()]
-    # The filter has a fixed size; the join below settles what passes it.
-    marks = items.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("mark")).distinct().toArrow()
-    likely = np.zeros(1 << FILTER_BITS, bool)
-    likely[marks["mark"].to_numpy()] = True
-    likely = spark.sparkContext.broadcast(likely)
-
+    likely = broadcast_marks(items, F.col("key"))
     found = _template_windows(docs, "doc_id", sorted(sizes), likely)
     found = found.select(F.col("id").alias("doc_id"), "size", "key", F.col("slots").alias("doc_slots"))
     matched = found.join(items.withColumnRenamed("id", "item_id"), ["key", "size"])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
-from marketlake.llm.tables import stored
+from marketlake.llm.tables import broadcast_marks, is_marked, stored
 from marketlake.llm.words import mix, rows_of, shingle_set
 
 TILE_RATIO = 1.25
@@ -142,16 +142,22 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "set_a", "set_b").mapInArrow(batch, "a long, b long")
 
 
-def _shingle_arrays(docs: DataFrame, words: int) -> DataFrame:
+def _shingle_arrays(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Sorted shingles of the wanted documents. Other texts are dropped where
+    they are read, but for a few that the join removes."""
+    marks = broadcast_marks(wanted, F.xxhash64("doc_id"))
+
     def batch(batches):
         for rows in rows_of(batches):
+            keep = is_marked(marks, np.array(rows["mark"], np.int64))
+            rows = {name: [v for v, k in zip(column, keep, strict=True) if k] for name, column in rows.items()}
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(rows["doc_id"], pa.int64()),
                 "shingles": pa.array([shingle_set(t, words).tobytes() for t in rows["text"]], pa.binary()),
             })
 
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return docs.mapInArrow(batch, "doc_id long, shingles binary")
+    docs = docs.select("doc_id", F.xxhash64("doc_id").alias("mark"), F.col("text").cast("binary").alias("text"))
+    return docs.mapInArrow(batch, "doc_id long, shingles binary").join(wanted.select("doc_id"), "doc_id", "left_semi")
 
 
 def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,7 +194,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
     )
-    sets = stored(_shingle_arrays(docs.join(known.select("doc_id"), "doc_id", "left_semi"), words))
+    sets = stored(_shingle_arrays(docs, known, words))
 
     tested = shared.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     tested = tested.join(_side(known, "a"), "a").join(_side(known, "b"), "b").where(_may_link(percent))

@@ -21,10 +21,10 @@ MAX_REPEAT_PERCENT = 50
 
 # Signals that grow as quality falls, each a share of the text.
 SIGNALS = {
-    "symbols": F.expr("n_symbols / greatest(word_chars, 1)"),
-    "dup_lines": F.expr("n_dup_lines / greatest(n_lines, 1)"),
-    "repeats": F.expr("n_repeat_words / greatest(n_words, 1)"),
-    "capitals": F.expr("n_capitals / greatest(word_chars, 1)"),
+    "symbols": "n_symbols / greatest(word_chars, 1)",
+    "dup_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "repeats": "n_repeat_words / greatest(n_words, 1)",
+    "capitals": "n_capitals / greatest(word_chars, 1)",
 }
 # Cutoffs tried for every signal.
 CUTOFFS = [0.01, 0.02, 0.03, 0.05, 0.075, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7]
@@ -117,7 +117,7 @@ def certified_cutoffs(
     holdout = measured.where("NOT base_failed").join(good, "doc_id", "left_semi")
     counts = stored(holdout.groupBy("stratum").agg(
         F.count("*").alias("n"),
-        *(F.count_if(signal > c).alias(f"{name}_{i}") for name, signal in SIGNALS.items() for i, c in enumerate(CUTOFFS)),
+        *(F.count_if(F.expr(signal) > c).alias(f"{name}_{i}") for name, signal in SIGNALS.items() for i, c in enumerate(CUTOFFS)),
     ))
     tests = counts.select("stratum", "n", F.explode(F.array(*(
         F.struct(F.lit(name).alias("signal"), F.lit(c).alias("cutoff"), F.col(f"{name}_{i}").alias("k"))
@@ -152,7 +152,7 @@ def judge_quality(
     cutoffs = certified_cutoffs(measured, labels, max_false, significance, holdout_rows)
     beyond = F.lit(False)
     for name, signal in SIGNALS.items():
-        beyond = beyond | F.coalesce(signal > F.col(name), F.lit(False))
+        beyond = beyond | F.coalesce(F.expr(signal) > F.col(name), F.lit(False))
     return measured.join(cutoffs, "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~beyond).alias("kept"),

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import checkpoint_root
 
@@ -22,3 +25,20 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/llm-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+FILTER_BITS = 22
+
+
+def broadcast_marks(keys: DataFrame, key: Column) -> Broadcast:
+    """A table of 2**FILTER_BITS flags, one set for the first bits of each
+    ``key``, a hash. It has the same size however many keys there are, and
+    lets tasks drop rows early that a later join would drop."""
+    marks = keys.select(F.shiftrightunsigned(key, 64 - FILTER_BITS).cast("int").alias("mark")).distinct().toArrow()
+    flags = np.zeros(1 << FILTER_BITS, bool)
+    flags[marks["mark"].to_numpy()] = True
+    return keys.sparkSession.sparkContext.broadcast(flags)
+
+
+def is_marked(marks: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    return marks.value[(hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]

@@ -89,14 +89,14 @@ def url_scores(urls: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(model), "window").groupBy("url_id").agg(F.avg("score").alias("score"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, max_false: float = 0.01, typical: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, max_false: float = 0.01) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     A rule decides where one fits, the longest first. Elsewhere a URL is
     blocked when it leans to the rejected examples more than all but
-    ``max_false`` of the accepted ones do, and as much as a ``typical`` share
-    of the rejected ones: nine tenths of the examples train the models and the
-    rest set these limits. A null URL, or one without ``://``,
+    ``max_false`` of the accepted ones do, and is nearer to the typical
+    rejected than to the typical accepted example: nine tenths of the examples
+    train the models and the rest set these limits. A null URL, or one without ``://``,
     has empty parts and is allowed, as nothing speaks against it; so is every
     URL if the rules leave no example of both kinds. Repeated rows are judged
     alike.
@@ -110,11 +110,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, max_false: float
     urls = urls.withColumn("example", F.when(~F.col("held"), F.col("found.verdict")))
     scored = urls.join(url_scores(urls), "url_id")
     scored = stored(scored.select("host", "path", "score", "held", "found.verdict", "example"))
-    held = scored.where("held").agg(*(
-        F.percentile_approx(F.when(F.col("verdict") == verdict, F.col("score")), F.lit(share), F.lit(10_000))
-        for verdict, share in (("allow", max_false), ("block", typical))
-    )).first()
-    limit = min((x for x in held if x is not None), default=None)
+    quantile = lambda verdict, share: F.percentile_approx(F.when(F.col("verdict") == verdict, F.col("score")), F.lit(share), F.lit(10_000))
+    lowest, accepted, rejected = scored.where("held").agg(
+        quantile("allow", max_false), quantile("allow", 0.5), quantile("block", 0.5)
+    ).first()
+    limit = None if lowest is None or rejected is None else min(lowest, (accepted + rejected) / 2)
     kinds = {row[0] for row in scored.where("example IS NOT NULL").select("example").distinct().collect()}
     fits = F.lit(limit is None or len(kinds) < 2) | (F.col("host") == "") | (F.col("score") >= F.lit(limit or 0.0))
     scored = scored.select("host", "path", "score", F.when(fits, "allow").otherwise("block").alias("fitted"))
