@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # information separators U+001C to U+001F that Python also treats as space.
 BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"
 
-DECIMAL_INTEGER_PATTERN = r"^[0-9]+$"
+DECIMAL_INTEGER_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

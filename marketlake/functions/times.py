@@ -7,9 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+# 0001-01-01 and 9999-12-31 as days since 1970.
+CALENDAR_DAYS = (-719_162, 2_932_896)
 
 # The provider's compact publication time, e.g. 20240102T093005.
-PUBLISHED_PATTERN = r"^[0-9]{8}T[0-9]{6}$"
+PUBLISHED_PATTERN = r"^[0-9]{8}T[0-9]{4}[0-5][0-9]\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -23,8 +25,9 @@ def epoch_ms_to_timestamp(c: str | Column) -> Column:
 
 def epoch_ms_utc_date(c: str | Column) -> Column:
     """UTC calendar date of epoch milliseconds (floor division, so times
-    before 1970 land on the right day)."""
-    return F.date_from_unix_date(F.floor(_col(c) / F.lit(MS_PER_DAY)).cast("int"))
+    before 1970 land on the right day); null for a time outside the calendar."""
+    days = F.floor(_col(c) / F.lit(MS_PER_DAY))
+    return F.when(days.between(*CALENDAR_DAYS), F.date_from_unix_date(days.try_cast("int")))
 
 
 def parse_published(c: str | Column) -> Column:

@@ -10,6 +10,7 @@ the load log and read the stored tables.
 from __future__ import annotations
 
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +29,23 @@ def _inputs(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame
     return [read_input(spark, source_dir, n) for n in names]
 
 
+def _new_input(store: Store, source_dir: str, *names: str) -> bool:
+    """Whether files of these tables have landed since the last call."""
+    tables = [store.spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in names]
+    files = [df.agg(F.max("_metadata.file_modification_time"), F.count("*")) for df in tables]
+    found = [tuple(row) for row in reduce(DataFrame.unionAll, files).collect()]
+    changed = store.seen_inputs.get(names) != found
+    store.seen_inputs[names] = found
+    return changed
+
+
 def master_store(spark: SparkSession, source_dir: str) -> Store:
     """The application's store for ``source_dir`` with the master refreshed."""
     store = Store.for_source(spark, source_dir)
     with _load_lock:
-        if not getattr(store, "master_loaded", False):
+        if _new_input(store, source_dir, "market_records", "listings"):
             markets, listings = _inputs(spark, source_dir, "market_records", "listings")
             master.refresh_master(store, markets, listings)
-            store.master_loaded = True
     return store
 
 
@@ -43,10 +53,9 @@ def warehouse_store(spark: SparkSession, source_dir: str) -> Store:
     """The application's store for ``source_dir`` with every day loaded."""
     store = master_store(spark, source_dir)
     with _load_lock:
-        if not getattr(store, "warehouse_loaded", False):
+        if _new_input(store, source_dir, "listings", "daily_bars", "articles"):
             listings, bars, articles = _inputs(spark, source_dir, "listings", "daily_bars", "articles")
             warehouse.load_warehouse(store, listings, bars, articles)
-            store.warehouse_loaded = True
     return store
 
 

@@ -275,12 +275,7 @@ def quarantine_rows(df: DataFrame, table: str, key_cols: list[str], reason: str
 def pending_snapshots(store: Store, market_records: DataFrame, listings: DataFrame, through=None):
     """First snapshot date not yet loaded, and the last one to load now."""
     days = market_records.select("snapshot_date").union(listings.select("snapshot_date")).distinct()
-    if through is not None:
-        days = days.where(F.col("snapshot_date") <= F.lit(through))
-    loaded = store.loaded_days(JOB)
-    pending = days.join(loaded, days.snapshot_date == loaded[LOAD_DATE], "left_anti")
-    row = pending.agg(F.min("snapshot_date").alias("a"), F.max("snapshot_date").alias("b")).first()
-    return row["a"], row["b"]
+    return store.pending_range(JOB, days.withColumnRenamed("snapshot_date", LOAD_DATE), through)
 
 
 def refresh_master(store: Store, market_records: DataFrame, listings: DataFrame, through=None) -> DataFrame:

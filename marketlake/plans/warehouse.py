@@ -232,21 +232,13 @@ BRIDGE_BUCKETS = ["batch_date", "window_no", "page_no", "rec_pos"]
 # ---------------------------------------------------------------- the job
 
 
-def pending_days(store: Store, days: DataFrame, through=None):
-    if through is not None:
-        days = days.where(F.col(LOAD_DATE) <= F.lit(through))
-    pending = days.join(store.loaded_days(JOB), LOAD_DATE, "left_anti")
-    row = pending.agg(F.min(LOAD_DATE).alias("a"), F.max(LOAD_DATE).alias("b")).first()
-    return row["a"], row["b"]
-
-
 def load_warehouse(store: Store, listings: DataFrame, bars: DataFrame, articles: DataFrame,
                    through=None) -> DataFrame:
     """Load every pending day (up to ``through``) into the seven warehouse
     tables and return (table_name, row_count). The master tables must have
     been refreshed into the same store."""
     days = load_days(listings, bars, articles)
-    start, end = pending_days(store, days, through)
+    start, end = store.pending_range(JOB, days, through)
     if start is not None:
         _load_range(store, days, bars, articles, start, end)
     return warehouse_row_counts(store)

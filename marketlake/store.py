@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from marketlake.session import checkpoint_root
 
+STORE_CONF = "spark.marketlake.store"
 LOAD_DATE = "load_date"
 LOAD_MONTH = "load_month"
 
@@ -43,6 +44,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.master_root = master_root.rstrip("/") if master_root else None
+        self.seen_inputs: dict[tuple[str, ...], list[tuple]] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, name: str = "store") -> "Store":
@@ -54,13 +56,16 @@ class Store:
         """The store this application loads ``source_dir`` into.
 
         Jobs that report on the loaded warehouse share one store per input
-        folder within an application, the way reports share a warehouse.
+        folder within an application, the way reports share a warehouse. The
+        setting ``spark.marketlake.store`` names a folder that outlives the
+        application; the next one then loads only new days into it.
         """
         key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
         with _registry_lock:
             store = _registry.get(key)
             if store is None:
-                store = cls.create(spark, "warehouse")
+                kept = spark.conf.get(STORE_CONF, None)
+                store = cls(spark, kept) if kept else cls.create(spark, "warehouse")
                 _registry[key] = store
             return store
 
@@ -150,6 +155,24 @@ class Store:
         log = self.read("_load_log", LOAD_LOG_SCHEMA)
         return log.where(F.col("job") == job).select(LOAD_DATE).distinct()
 
+    def pending_range(self, job: str, days: DataFrame, through=None) -> tuple:
+        """First and last day that ``job`` has to load, or (None, None).
+
+        ``days`` (one column, ``load_date``) are the landed days. When a day
+        arrives after later ones were loaded, these are loaded again, so ids
+        and first-wins rules come out as in date order.
+        """
+        landed = days if through is None else days.where(F.col(LOAD_DATE) <= F.lit(through))
+        loaded = self.loaded_days(job)
+        start, end = landed.join(loaded, LOAD_DATE, "left_anti").agg(F.min(LOAD_DATE), F.max(LOAD_DATE)).first()
+        if start is None:
+            return None, None
+        later = loaded.where(F.col(LOAD_DATE) > F.lit(start))
+        gone = later.join(days, LOAD_DATE, "left_anti").agg(F.min(LOAD_DATE)).first()[0]
+        if gone is not None:
+            raise ValueError(f"{start} arrived late, and {gone}, which must be loaded again after it, is no longer landed")
+        return start, max(filter(None, (end, later.agg(F.max(LOAD_DATE)).first()[0])))
+
     def mark_loaded(self, job: str, days: DataFrame) -> None:
         """Record ``days`` (a one-column frame of dates) as fully loaded."""
         rows = days.select(F.lit(job).alias("job"), F.col(days.columns[0]).alias(LOAD_DATE)).distinct()
