@@ -178,8 +178,10 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     signed = stored(signatures(docs, words, percent))
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    firsts = classes.select(F.col("first_id").alias("doc_id"), "digest")
-    firsts = filled.join(firsts, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"])
+    # One text per doc_id, chosen among narrow rows, so that keys are shuffled once.
+    firsts = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("digest").alias("digest"))
+    firsts = filled.select("doc_id", "digest", "keys").join(firsts, ["doc_id", "digest"], "left_semi")
+    firsts = firsts.dropDuplicates(["doc_id", "digest"])
 
     by_key = Window.partitionBy("key").orderBy("doc_id")
     shared = (
