@@ -73,19 +73,6 @@ def request_window_bounds(d: str | Column) -> Column:
     return F.array(window(1, "0000", "2359"), window(2, "0000", "1200"), window(3, "1201", "2359"))
 
 
-
-def ntz_as_utc_instant(c: str | Column) -> Column:
-    """A zoneless wall time as the instant with that wall time in UTC, for
-    APIs that need a zoned timestamp (event-time watermarks); whole seconds."""
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
-    return F.timestamp_seconds(seconds)
-
-
-def instant_as_utc_ntz(c: str | Column) -> Column:
-    """The inverse of ``ntz_as_utc_instant``: an instant's UTC wall time."""
-    return F.timestamp_add("SECOND", F.unix_seconds(_col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 def previous_day_labels(run_date: str | Column) -> dict[str, Column]:
     """The business day a daily run loads (the previous calendar day) and
     its labels for requests (yyyy-MM-dd) and file names (yyyy_MM_dd)."""

@@ -308,10 +308,8 @@ def stream_news_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_ticker_mentions_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streams.stream_ticker_mentions_hourly(
-        streams.input_stream(spark, source_dir, "articles"), read_input(spark, source_dir, "articles"),
-        _stream_root(spark, "mentions"),
-    )
+    return streams.stream_ticker_mentions_hourly(streams.input_stream(spark, source_dir, "articles"),
+                                                 _stream_root(spark, "mentions"))
 
 
 def stream_fact_candles(spark: SparkSession, source_dir: str) -> DataFrame:
