@@ -9,6 +9,8 @@ at most a given share of good documents.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,33 +89,37 @@ def text_signals(docs: DataFrame) -> DataFrame:
     )
 
 
+def _log_factorial(n: Column) -> Column:
+    """log n!, by Stirling's series beyond 20."""
+    x = F.greatest(n, F.lit(1)).cast("double")
+    series = (x + 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x * x * x)
+    return F.coalesce(F.log(F.factorial(F.least(n, F.lit(21)).cast("int"))), series)
+
+
 def binomial_cdf(k: Column, n: Column, p: float) -> Column:
-    """P(X <= k) for X ~ Binomial(n, p), summed term by term in logarithms."""
-    start = n * F.log(F.lit(1 - p))
-    odds = F.log(F.lit(p / (1 - p)))
+    """P(X <= k) for X ~ Binomial(n, p), summed from k downwards until the
+    terms vanish, ten deviations below the mean or k."""
+    odds = math.log(p / (1 - p))
+    start = _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k) + k * math.log(p) + (n - k) * math.log(1 - p)
+    lowest = F.greatest(F.lit(0), F.floor(F.least(k, n * p) - 10 * F.sqrt(n * p))).cast("long")
 
     def add(acc: Column, i: Column) -> Column:
-        term = acc["term"] + F.log((n - i + 1) / i) + odds
+        term = acc["term"] + F.log(i / (n - i + 1)) - odds
         return F.struct(term.alias("term"), (acc["total"] + F.exp(term)).alias("total"))
 
-    steps = F.when(k > 0, F.sequence(F.lit(1).cast("long"), k)).otherwise(F.array().cast("array<long>"))
+    steps = F.when(k > lowest, F.sequence(k, lowest + 1, F.lit(-1).cast("long"))).otherwise(F.array().cast("array<long>"))
     return F.aggregate(steps, F.struct(start.alias("term"), F.exp(start).alias("total")), add, lambda acc: acc["total"])
 
 
-def certified_cutoffs(
-    measured: DataFrame, labels: DataFrame, max_false: float, significance: float, holdout_rows: int
-) -> DataFrame:
+def certified_cutoffs(measured: DataFrame, labels: DataFrame, max_false: float, significance: float) -> DataFrame:
     """The strictest certified cutoff per stratum (``lang``) and signal.
 
-    Good documents (``quality`` = 1) that the fixed rules keep form the
-    holdout; beyond ``holdout_rows`` of them a share chosen by hashed doc_id
-    is used. Every (stratum, signal, cutoff) is one test of the hypothesis
+    All good documents (``quality`` = 1) that the fixed rules keep form the
+    holdout. Every (stratum, signal, cutoff) is one test of the hypothesis
     that more than ``max_false`` of good documents exceed the cutoff, at
     ``significance`` divided by the number of tests.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    share = min(1.0, holdout_rows / max(good.count(), 1))
-    good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     holdout = measured.where("NOT base_failed").join(good, "doc_id", "left_semi")
     counts = stored(holdout.groupBy("stratum").agg(
         F.count("*").alias("n"),
@@ -130,13 +136,7 @@ def certified_cutoffs(
     return passed.groupBy("stratum").pivot("signal", list(SIGNALS)).agg(F.min("cutoff"))
 
 
-def judge_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_false: float = 0.01,
-    significance: float = 0.05,
-    holdout_rows: int = 200_000,
-) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, significance: float = 0.05) -> DataFrame:
     """Counts and verdict for every row of ``docs``.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
@@ -149,7 +149,7 @@ def judge_quality(
     measured = text_signals(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"))).drop("text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = stored(measured.withColumn("base_failed", failed))
-    cutoffs = certified_cutoffs(measured, labels, max_false, significance, holdout_rows)
+    cutoffs = certified_cutoffs(measured, labels, max_false, significance)
     beyond = F.lit(False)
     for name, signal in SIGNALS.items():
         beyond = beyond | F.coalesce(F.expr(signal) > F.col(name), F.lit(False))
