@@ -2,9 +2,10 @@
 
 Fixed rules reject texts that are too short or repeat themselves. On top of
 them, measured signals reject a text beyond a cutoff. Cutoffs are chosen per
-language on labelled documents: a cutoff is certified when an exact binomial
-test shows, at a significance level shared out over all tests, that it rejects
-at most a given share of good documents.
+language on labelled documents: the cutoffs of all signals together are
+certified when an exact binomial test shows, at a significance level shared
+out over all rules that could be chosen, that they reject at most a given
+share of good documents.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SIGNALS = {
 }
 # Cutoffs tried for every signal.
 CUTOFFS = [0.01, 0.02, 0.03, 0.05, 0.075, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7]
+# Parts of the allowed false rejections that each signal may use, tried in turn.
+PARTS = [1.0, 0.75, 0.5, 0.35, 0.25, 0.15, 0.1, 0.05, 0.0]
 
 
 # Low bits of a packed window that hold its position in the text.
@@ -111,13 +114,25 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(steps, F.struct(start.alias("term"), F.exp(start).alias("total")), add, lambda acc: acc["total"])
 
 
+def beyond_cutoffs() -> Column:
+    """Whether any signal exceeds its cutoff, a column of the signal's name. A
+    null cutoff rejects nothing."""
+    beyond = F.lit(False)
+    for name, signal in SIGNALS.items():
+        beyond = beyond | F.coalesce(F.expr(signal) > F.col(name), F.lit(False))
+    return beyond
+
+
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, max_false: float, significance: float) -> DataFrame:
-    """The strictest certified cutoff per stratum (``lang``) and signal.
+    """The strictest certified rule per stratum (``lang``): a cutoff, or null,
+    for every signal.
 
     All good documents (``quality`` = 1) that the fixed rules keep form the
-    holdout. Every (stratum, signal, cutoff) is one test of the hypothesis
-    that more than ``max_false`` of good documents exceed the cutoff, at
-    ``significance`` divided by the number of tests.
+    holdout. For each of ``PARTS`` a rule takes every signal's strictest cutoff
+    that rejects at most this part of ``max_false``. Each rule is one test of
+    the hypothesis that more than ``max_false`` of good documents exceed any
+    of its cutoffs. As the rules are chosen on the same documents,
+    ``significance`` is divided by the number of all possible ones.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     holdout = measured.where("NOT base_failed").join(good, "doc_id", "left_semi")
@@ -125,15 +140,19 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, max_false: float,
         F.count("*").alias("n"),
         *(F.count_if(F.expr(signal) > c).alias(f"{name}_{i}") for name, signal in SIGNALS.items() for i, c in enumerate(CUTOFFS)),
     ))
-    tests = counts.select("stratum", "n", F.explode(F.array(*(
-        F.struct(F.lit(name).alias("signal"), F.lit(c).alias("cutoff"), F.col(f"{name}_{i}").alias("k"))
-        for name in SIGNALS
-        for i, c in enumerate(CUTOFFS)
-    ))).alias("t")).select("stratum", "n", "t.*")
-    level = significance / (max(counts.count(), 1) * len(SIGNALS) * len(CUTOFFS))
+
+    def strictest(name: str, part: float) -> Column:
+        allowed = F.col("n") * (max_false * part)
+        return F.coalesce(*(F.when(F.col(f"{name}_{i}") <= allowed, F.lit(c)) for i, c in enumerate(CUTOFFS))).alias(name)
+
+    rules = stored(counts.select("stratum", "n", F.explode(F.array(*(
+        F.struct(F.lit(part).alias("part"), *(strictest(name, part) for name in SIGNALS)) for part in PARTS
+    ))).alias("rule")).select("stratum", "n", "rule.*"))
+    tests = holdout.join(rules, "stratum").groupBy(rules.columns).agg(F.count_if(beyond_cutoffs()).alias("k"))
+    level = significance / (max(counts.count(), 1) * (len(CUTOFFS) + 1) ** len(SIGNALS))
     within = F.when(F.col("k") > F.col("n") * max_false, 1.0).otherwise(binomial_cdf(F.col("k"), F.col("n"), max_false))
-    passed = tests.where(within <= level)
-    return passed.groupBy("stratum").pivot("signal", list(SIGNALS)).agg(F.min("cutoff"))
+    best = tests.where(within <= level).groupBy("stratum").agg(F.max_by(F.struct(*SIGNALS), "part").alias("rule"))
+    return best.select("stratum", "rule.*")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, significance: float = 0.05) -> DataFrame:
@@ -142,7 +161,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, s
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` and ``kept``. A null
     or empty text fails the fixed rules. A null language is a stratum of its
-    own. A stratum with too few labels to certify a cutoff, or an empty
+    own. A stratum with too few labels to certify a rule, or an empty
     ``labels``, is judged by the fixed rules alone. Repeated rows are judged
     alike.
     """
@@ -150,10 +169,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, s
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = stored(measured.withColumn("base_failed", failed))
     cutoffs = certified_cutoffs(measured, labels, max_false, significance)
-    beyond = F.lit(False)
-    for name, signal in SIGNALS.items():
-        beyond = beyond | F.coalesce(F.expr(signal) > F.col(name), F.lit(False))
     return measured.join(cutoffs, "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~beyond).alias("kept"),
+        (~F.col("base_failed") & ~beyond_cutoffs()).alias("kept"),
     )
