@@ -89,9 +89,8 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
-def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Set size, digest, bitmap and part keys of each document's shingles."""
-    plan = [tile_parts(tile, percent) for tile in range(len(TILE_STARTS) - 1)]
+def signatures(docs: DataFrame, words: int) -> DataFrame:
+    """Set size, digest and bitmap of each document's shingles."""
 
     def batch(batches):
         for rows in rows_of(batches):
@@ -101,10 +100,9 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 "bits": pa.array([bitmap(s) for s in sets], pa.list_(pa.int64())),
-                "keys": pa.array([part_keys(s, percent, plan).view(np.int64) for s in sets], pa.list_(pa.int64())),
             })
 
-    schema = "doc_id long, n_shingles long, digest binary, bits array<long>, keys array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, bits array<long>"
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(batch, schema)
 
 
@@ -123,41 +121,49 @@ def _side(df: DataFrame, side: str, *more: str | Column) -> DataFrame:
     return df.select(*(F.col(k).alias(v) for k, v in named.items()), *more)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that link by exact intersection."""
+def _of_wanted(docs: DataFrame, wanted: DataFrame, name: str, kind: pa.DataType, make) -> DataFrame:
+    """``make(text)`` as column ``name`` for the documents in ``wanted``.
+
+    Most other texts are dropped where they are read, by a table of flags of
+    fixed size; the join removes the few that pass it.
+    """
+    marks = broadcast_marks(wanted, F.xxhash64("doc_id"))
 
     def batch(batches):
         for rows in rows_of(batches):
-            keep = []
-            for x, y in zip(rows["set_a"], rows["set_b"], strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            keep = is_marked(marks, np.array(rows["mark"], np.int64))
+            rows = {column: [v for v, k in zip(values, keep, strict=True) if k] for column, values in rows.items()}
             yield pa.RecordBatch.from_pydict({
-                side: pa.array([v for v, k in zip(rows[side], keep, strict=True) if k], pa.int64()) for side in "ab"
+                "doc_id": pa.array(rows["doc_id"], pa.int64()), name: pa.array([make(t) for t in rows["text"]], kind),
             })
 
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(batch, "a long, b long")
+    schema = f"doc_id long, {name} {'binary' if kind == pa.binary() else 'array<long>'}"
+    docs = docs.select("doc_id", F.xxhash64("doc_id").alias("mark"), F.col("text").cast("binary").alias("text"))
+    return docs.mapInArrow(batch, schema).join(wanted.select("doc_id"), "doc_id", "left_semi")
 
 
-def _shingle_arrays(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Sorted shingles of the wanted documents. Other texts are dropped where
-    they are read, but for a few that the join removes."""
-    marks = broadcast_marks(wanted, F.xxhash64("doc_id"))
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that link by exact intersection. Shingles are
+    computed again from the texts of the paired documents, which is cheaper
+    than storing them."""
 
     def batch(batches):
         for rows in rows_of(batches):
-            keep = is_marked(marks, np.array(rows["mark"], np.int64))
-            rows = {name: [v for v, k in zip(column, keep, strict=True) if k] for name, column in rows.items()}
+            keep = []
+            for x, y in zip(rows["set_a"], rows["set_b"], strict=True):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(rows["doc_id"], pa.int64()),
-                "shingles": pa.array([shingle_set(t, words).tobytes() for t in rows["text"]], pa.binary()),
+                side: pa.array([v for v, k in zip(rows[side], keep, strict=True) if k], pa.int64()) for side in "ab"
             })
 
-    docs = docs.select("doc_id", F.xxhash64("doc_id").alias("mark"), F.col("text").cast("binary").alias("text"))
-    return docs.mapInArrow(batch, "doc_id long, shingles binary").join(wanted.select("doc_id"), "doc_id", "left_semi")
+    pairs = joined = stored(pairs)
+    for side in "ab":
+        wanted = pairs.select(F.col(side).alias("doc_id")).distinct()
+        sets = _of_wanted(docs, wanted, "shingles", pa.binary(), lambda text: shingle_set(text, words).tobytes())
+        joined = joined.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return joined.select("a", "b", "set_a", "set_b").mapInArrow(batch, "a long, b long")
 
 
 def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -175,17 +181,17 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     between classes still in different components, so a large group of near
     copies costs about one test per member and part.
     """
-    signed = stored(signatures(docs, words, percent))
+    signed = stored(signatures(docs, words))
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    # One text per doc_id, chosen among narrow rows, so that keys are shuffled once.
-    firsts = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("digest").alias("digest"))
-    firsts = filled.select("doc_id", "digest", "keys").join(firsts, ["doc_id", "digest"], "left_semi")
-    firsts = firsts.dropDuplicates(["doc_id", "digest"])
+    plan = [tile_parts(tile, percent) for tile in range(len(TILE_STARTS) - 1)]
+    firsts = classes.select(F.col("first_id").alias("doc_id")).distinct()
+    keyed = _of_wanted(docs, firsts, "keys", pa.list_(pa.int64()),
+                       lambda text: part_keys(shingle_set(text, words), percent, plan).view(np.int64))
 
     by_key = Window.partitionBy("key").orderBy("doc_id")
     shared = (
-        firsts.select("doc_id", F.explode("keys").alias("key"))
+        keyed.select("doc_id", F.explode("keys").alias("key"))
         .select("key", "doc_id", F.first("doc_id").over(by_key).alias("hub"), F.lead("doc_id").over(by_key).alias("next"))
         .where("doc_id <> hub OR next IS NOT NULL")
         .select("key", "doc_id", "hub")
@@ -196,11 +202,10 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
     )
-    sets = stored(_shingle_arrays(docs, known, words))
 
     tested = shared.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     tested = tested.join(_side(known, "a"), "a").join(_side(known, "b"), "b").where(_may_link(percent))
-    links = stored(_verified(tested.select("a", "b"), sets, percent))
+    links = stored(_verified(tested.select("a", "b"), docs, words, percent))
     groups = stored(components(links))
 
     of = groups.select(F.col("node").alias("doc_id"), "component")
@@ -210,7 +215,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     left = _side(placed, "a", "key", F.col("component").alias("group_a"))
     right = _side(placed, "b", "key", F.col("component").alias("group_b"))
     crossing = left.join(right, "key").where(F.expr("a < b AND group_a <> group_b") & _may_link(percent))
-    more = _verified(crossing.select("a", "b").distinct(), sets, percent)
+    more = _verified(crossing.select("a", "b").distinct(), docs, words, percent)
     groups = components(links.unionByName(more))
 
     members = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
