@@ -10,7 +10,6 @@ the load log and read the stored tables.
 from __future__ import annotations
 
 import threading
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,23 +28,29 @@ def _inputs(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame
     return [read_input(spark, source_dir, n) for n in names]
 
 
-def _new_input(store: Store, source_dir: str, *names: str) -> bool:
-    """Whether files of these tables have landed since the last call."""
-    tables = [store.spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in names]
-    files = [df.agg(F.max("_metadata.file_modification_time"), F.count("*")) for df in tables]
-    found = [tuple(row) for row in reduce(DataFrame.unionAll, files).collect()]
-    changed = store.seen_inputs.get(names) != found
-    store.seen_inputs[names] = found
-    return changed
+def _landed_files(spark: SparkSession, source_dir: str, name: str) -> tuple:
+    """How many files a landed table has, their bytes and the time of its
+    last change, from the file system's own records; no file is opened."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = files.getContentSummary(path)
+    return content.getFileCount(), content.getLength(), files.getFileStatus(path).getModificationTime()
+
+
+def _load_new_files(store: Store, source_dir: str, names: tuple[str, ...], load) -> None:
+    """Call ``load`` with the tables ``names`` unless no file has landed
+    since it last succeeded."""
+    found = [_landed_files(store.spark, source_dir, name) for name in names]
+    if store.seen_inputs.get(names) != found:
+        load(store, *_inputs(store.spark, source_dir, *names))
+        store.seen_inputs[names] = found
 
 
 def master_store(spark: SparkSession, source_dir: str) -> Store:
     """The application's store for ``source_dir`` with the master refreshed."""
     store = Store.for_source(spark, source_dir)
     with _load_lock:
-        if _new_input(store, source_dir, "market_records", "listings"):
-            markets, listings = _inputs(spark, source_dir, "market_records", "listings")
-            master.refresh_master(store, markets, listings)
+        _load_new_files(store, source_dir, ("market_records", "listings"), master.refresh_master)
     return store
 
 
@@ -53,9 +58,7 @@ def warehouse_store(spark: SparkSession, source_dir: str) -> Store:
     """The application's store for ``source_dir`` with every day loaded."""
     store = master_store(spark, source_dir)
     with _load_lock:
-        if _new_input(store, source_dir, "listings", "daily_bars", "articles"):
-            listings, bars, articles = _inputs(spark, source_dir, "listings", "daily_bars", "articles")
-            warehouse.load_warehouse(store, listings, bars, articles)
+        _load_new_files(store, source_dir, ("listings", "daily_bars", "articles"), warehouse.load_warehouse)
     return store
 
 
@@ -92,8 +95,7 @@ def extract_company_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     written as dated Parquet folders for the warehouse load."""
     store = master_store(spark, source_dir)
     delta = master.company_delta(store)
-    store.write_days(delta, "company_delta", schemas.COMPANY_DELTA, ["master_company_id"])
-    return store.read("company_delta", schemas.COMPANY_DELTA).select(*schemas.public(schemas.COMPANY_DELTA))
+    return store.replace(delta, "company_delta", schemas.COMPANY_DELTA).select(*schemas.public(schemas.COMPANY_DELTA))
 
 
 def distinct_company_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +237,7 @@ def _quarantined_ingest(spark: SparkSession, source_dir: str, decoded, name: str
         F.lit(name).alias("table_name"), F.to_json(F.struct("request_no")).alias("source_key"), "reason",
         F.col("body").alias("record"), F.col("batch_date").alias("load_date"),
     )
-    store.write_days(rejected, "_quarantine_" + name, schemas.QUARANTINE, ["source_key"], by_month=True)
+    store.replace(rejected, "_quarantine_" + name, schemas.QUARANTINE)
     return decoded.records
 
 

@@ -22,6 +22,12 @@ def check_columns(not_null: list[str] = (), max_length: dict[str, int] | None =
     return reason
 
 
+def row_violations(df: DataFrame, reason: Column, table: str) -> DataFrame:
+    """(rule, example) rows for rows that ``reason`` gives a text for."""
+    broken = df.select(reason.alias("_reason"), F.to_json(F.struct(*df.columns)).alias("example"))
+    return broken.where(F.col("_reason").isNotNull()).select(F.concat(F.lit(f"{table}: "), "_reason").alias("rule"), "example")
+
+
 def unique_violations(df: DataFrame, keys: list[str], table: str) -> DataFrame:
     """(rule, example) rows for key values that occur more than once."""
     dup = df.groupBy(*keys).count().where(F.col("count") > 1)

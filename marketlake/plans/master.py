@@ -6,25 +6,29 @@ record of a key wins, later ones add nothing. Instead of looping over
 snapshots, each table is built for all pending snapshots at once. A key's
 first appearance is an aggregation (``min_by`` over the landing position), a
 parent is visible to a child when it was stored on or before the child's
-snapshot, and ids are dense in storage order. Rows are written in day
-partitions of their storing snapshot, so a rerun replaces those partitions
-with identical content and a restart resumes at the first snapshot missing
-from the load log.
+snapshot, and ids are dense in storage order. A load becomes visible as a
+whole once its rules hold; a rerun finds its snapshots loaded.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions import blank_to_null, is_decimal_integer, midnight, split_list
-from marketlake.operators.checks import enforce, foreign_key_violations, unique_violations
+from marketlake.operators.checks import (
+    check_columns,
+    enforce,
+    foreign_key_violations,
+    row_violations,
+    unique_violations,
+)
 from marketlake.operators.firsts import first_per_key
-from marketlake.operators.keys import assign_ids, next_id
-from marketlake.store import LOAD_DATE, Store
+from marketlake.operators.keys import assign_ids
+from marketlake.store import LOAD_DATE, Load, Store
 
 JOB = "refresh_master"
 QUARANTINE_TABLE = "_quarantine_master"
@@ -37,6 +41,12 @@ US_EXCHANGES = ["NYSE", "NASDAQ"]
 US_CURRENCY = "USD"
 # Maximum text lengths of the companies table.
 COMPANY_LENGTHS = {"ticker": 10, "currency": 10, "name": 255, "category": 255, "location": 255}
+COMPANY_COLUMN_LENGTHS = {
+    "company_ticket": 10, "company_currency": 10, "company_name": 255, "company_category": 255, "company_location": 255,
+}
+REGION_REQUIRED = ["region_id", "region_name", "region_local_open", "region_local_close"]
+EXCHANGE_REQUIRED = ["exchange_id", "exchange_region_id", "exchange_name"]
+COMPANY_REQUIRED = ["company_id", "company_exchange_id", "company_industry_id", "company_sic_id", "company_ticket"]
 # Rejection reasons of a listing row, in the order they are tested.
 REJECT_REASONS = [
     "incomplete", "exchange", "currency", "unknown_exchange", "unknown_industry", "unknown_sic", "too_long",
@@ -280,70 +290,64 @@ def pending_snapshots(store: Store, market_records: DataFrame, listings: DataFra
 
 def refresh_master(store: Store, market_records: DataFrame, listings: DataFrame, through=None) -> DataFrame:
     """Load every pending snapshot into the five master tables, parents
-    before children, and return (table_name, row_count)."""
-    spark = store.spark
+    before children, and return (table_name, row_count). All rules are
+    checked before any stored table changes."""
     start, end = pending_snapshots(store, market_records, listings, through)
     if start is not None:
         window = (F.col("snapshot_date") >= F.lit(start)) & (F.col("snapshot_date") <= F.lit(end))
-        markets = market_records.where(window)
-        lists = listings.where(window)
-
-        prior = store.read_before("regions", schemas.REGIONS, start)
-        store.write_days(new_regions(markets, prior, next_id(prior, "region_id")), "regions", schemas.REGIONS,
-                         ["region_id"], by_month=True, start=start)
-        regions = store.read("regions", schemas.REGIONS)
-
-        prior = store.read_before("exchanges", schemas.EXCHANGES, start)
-        exchanges_new = new_exchanges(markets, regions, prior, next_id(prior, "exchange_id"))
-        store.write_days(exchanges_new, "exchanges", schemas.EXCHANGES, ["exchange_id"], by_month=True, start=start)
-        exchanges = store.read("exchanges", schemas.EXCHANGES)
-
-        prior = store.read_before("industries", schemas.INDUSTRIES, start)
-        store.write_days(new_industries(lists, prior, next_id(prior, "industry_id")), "industries",
-                         schemas.INDUSTRIES, ["industry_id"], by_month=True, start=start)
-        industries = store.read("industries", schemas.INDUSTRIES)
-
-        prior = store.read_before("sicindustries", schemas.SIC_INDUSTRIES, start)
-        outcome = resolve_sic(sic_triples(listings.where(F.col("snapshot_date") <= F.lit(end))), prior, start)
-        sic_new = outcome.stored.select(
-            "sic_id", "sic_industry", "sic_sector", midnight("snapshot_date").alias("sicindustry_update_time_stamp"),
-            F.col("snapshot_date").alias(LOAD_DATE),
-        )
-        store.write_days(sic_new, "sicindustries", schemas.SIC_INDUSTRIES, ["sic_id"], by_month=True, start=start)
-        quarantined = quarantine_rows(outcome.quarantined, "sicindustries", ["sic", "sic_industry", "sic_sector"],
-                                      "code_already_stored")
-        sics = store.read("sicindustries", schemas.SIC_INDUSTRIES)
-
-        rows = company_rows(lists, exchanges, industries, sics).cache()
-        prior = store.read_before("companies", schemas.COMPANIES, start)
-        store.write_days(new_companies(rows, prior, next_id(prior, "company_id")), "companies", schemas.COMPANIES,
-                         ["company_id"], by_month=True, start=start)
-        quarantined = quarantined.unionByName(
-            quarantine_rows(rows.where(F.col("reason") == "too_long"), "companies", LISTING_ORDER, "too_long")
-        )
-        store.write_days(quarantined, QUARANTINE_TABLE, schemas.QUARANTINE, ["table_name"], by_month=True,
-                         start=start)
-        companies = store.read("companies", schemas.COMPANIES)
-        enforce([
-            unique_violations(regions, ["region_name"], "regions"),
-            unique_violations(exchanges, ["exchange_name"], "exchanges"),
-            foreign_key_violations(exchanges, "exchange_region_id", regions, "region_id", "exchanges"),
-            unique_violations(industries, ["industry_name", "industry_sector"], "industries"),
-            unique_violations(sics, ["sic_id"], "sicindustries"),
-            unique_violations(sics, ["sic_industry", "sic_sector"], "sicindustries"),
-            unique_violations(companies, ["company_ticket", "company_is_delisted"], "companies"),
-            foreign_key_violations(companies, "company_exchange_id", exchanges, "exchange_id", "companies"),
-            foreign_key_violations(companies, "company_industry_id", industries, "industry_id", "companies"),
-            foreign_key_violations(companies, "company_sic_id", sics, "sic_id", "companies"),
-        ])
-
-        snapshot_days = (
-            market_records.select("snapshot_date").union(listings.select("snapshot_date")).where(window).distinct()
-        )
-        store.mark_loaded(JOB, snapshot_days)
+        _load_snapshots(store.begin(JOB, start, end), market_records, listings, window)
     return master_row_counts(store)
 
 
+def _load_snapshots(load: Load, market_records: DataFrame, listings: DataFrame, window: Column) -> None:
+    markets, lists = market_records.where(window), listings.where(window)
+
+    def add(build, source: DataFrame, table: str, *parents: DataFrame) -> DataFrame:
+        """Write the new rows of a table and return the whole table."""
+        schema = schemas.MASTER_TABLES[table]
+        load.write(build(source, *parents, load.before(table, schema), load.next_id(table)), table, schema)
+        return load.read(table, schema)
+
+    regions = add(new_regions, markets, "regions")
+    exchanges = add(new_exchanges, markets, "exchanges", regions)
+    industries = add(new_industries, lists, "industries")
+
+    until = listings.where(F.col("snapshot_date") <= F.lit(load.last_day))
+    outcome = resolve_sic(sic_triples(until), load.before("sicindustries", schemas.SIC_INDUSTRIES), load.first_day)
+    sic_new = outcome.stored.select(
+        "sic_id", "sic_industry", "sic_sector", midnight("snapshot_date").alias("sicindustry_update_time_stamp"),
+        F.col("snapshot_date").alias(LOAD_DATE),
+    )
+    load.write(sic_new, "sicindustries", schemas.SIC_INDUSTRIES)
+    sics = load.read("sicindustries", schemas.SIC_INDUSTRIES)
+
+    rows = company_rows(lists, exchanges, industries, sics).cache()
+    companies = add(new_companies, rows, "companies")
+    quarantined = quarantine_rows(outcome.quarantined, "sicindustries", ["sic", "sic_industry", "sic_sector"],
+                                  "code_already_stored")
+    too_long = quarantine_rows(rows.where(F.col("reason") == "too_long"), "companies", LISTING_ORDER, "too_long")
+    load.write(quarantined.unionByName(too_long), QUARANTINE_TABLE, schemas.QUARANTINE)
+    rows.unpersist()
+
+    enforce([
+        row_violations(regions, check_columns(REGION_REQUIRED), "regions"),
+        row_violations(exchanges, check_columns(EXCHANGE_REQUIRED), "exchanges"),
+        row_violations(companies, check_columns(COMPANY_REQUIRED, COMPANY_COLUMN_LENGTHS), "companies"),
+        unique_violations(regions, ["region_name"], "regions"),
+        unique_violations(exchanges, ["exchange_name"], "exchanges"),
+        foreign_key_violations(exchanges, "exchange_region_id", regions, "region_id", "exchanges"),
+        unique_violations(industries, ["industry_name", "industry_sector"], "industries"),
+        unique_violations(sics, ["sic_id"], "sicindustries"),
+        unique_violations(sics, ["sic_industry", "sic_sector"], "sicindustries"),
+        unique_violations(companies, ["company_ticket", "company_is_delisted"], "companies"),
+        foreign_key_violations(companies, "company_exchange_id", exchanges, "exchange_id", "companies"),
+        foreign_key_violations(companies, "company_industry_id", industries, "industry_id", "companies"),
+        foreign_key_violations(companies, "company_sic_id", sics, "sic_id", "companies"),
+    ])
+    load.count_rows(schemas.MASTER_TABLES)
+    load.publish(market_records.select("snapshot_date").union(listings.select("snapshot_date")).where(window))
+
+
 def master_row_counts(store: Store) -> DataFrame:
     """(table_name, row_count) of the five master tables."""
     parts = [

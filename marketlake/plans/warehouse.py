@@ -7,25 +7,32 @@ for days up to D. Rather than running one small job per day, all pending
 days load together and "as of D" becomes part of the joins: a company
 version is matched through its validity range of days, an article title
 matches stored copies whose day is not after D, and ids are dense in
-(day, position) order, continuing after the rows of earlier loads. Every
-table is written in day partitions, so replaying a day rewrites identical
-partitions and a stopped load resumes from the first day missing from the
-load log.
+(day, position) order, continuing after the rows of earlier loads. A load
+becomes visible as a whole once its rules hold; days that arrive late are
+loaded together with all later ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions import calendar_attributes, midnight, parse_number, round_volume
-from marketlake.operators.checks import enforce, foreign_key_violations
+from marketlake.operators.checks import (
+    check_columns,
+    enforce,
+    foreign_key_violations,
+    row_violations,
+    unique_violations,
+)
 from marketlake.operators.firsts import first_per_key, keep_last_per_key
-from marketlake.operators.keys import assign_ids, next_id
+from marketlake.operators.keys import assign_ids
 from marketlake.operators.versions import match_current_version, version_ranges
 from marketlake.plans import master
-from marketlake.store import LOAD_DATE, Store
+from marketlake.store import LOAD_DATE, ROWS_BY_DAY, Load, Store
 
 JOB = "load_warehouse"
 QUARANTINE_TABLE = "_quarantine_warehouse"
@@ -236,46 +243,41 @@ def load_warehouse(store: Store, listings: DataFrame, bars: DataFrame, articles:
                    through=None) -> DataFrame:
     """Load every pending day (up to ``through``) into the seven warehouse
     tables and return (table_name, row_count). The master tables must have
-    been refreshed into the same store."""
+    been refreshed into the same store. All rules are checked before any
+    stored table changes."""
     days = load_days(listings, bars, articles)
     start, end = store.pending_range(JOB, days, through)
     if start is not None:
-        _load_range(store, days, bars, articles, start, end)
+        in_range = F.col(LOAD_DATE).between(F.lit(start), F.lit(end))
+        _load_days(store.begin(JOB, start, end), days.where(in_range), bars, articles)
     return warehouse_row_counts(store)
 
 
-def _load_range(store: Store, days: DataFrame, bars: DataFrame, articles: DataFrame, start, end) -> None:
-    in_range = (F.col("batch_date") >= F.lit(start)) & (F.col("batch_date") <= F.lit(end))
+def _load_days(load: Load, days: DataFrame, bars: DataFrame, articles: DataFrame) -> None:
+    in_range = F.col("batch_date").between(F.lit(load.first_day), F.lit(load.last_day))
     bars = bars.where(in_range)
     articles = articles.where(in_range)
 
+    def add(rows: DataFrame, table: str, by_day: bool = False) -> DataFrame:
+        """Write the new rows of a table and return the whole table."""
+        schema = schemas.WAREHOUSE_TABLES[table]
+        load.write(rows, table, schema, by_day)
+        return load.read(table, schema)
+
     # Company versions: each day's master delta appended as is.
-    delta = master.company_delta(store).where(in_range)
-    prior = store.read_before("dim_companies", schemas.DIM_COMPANIES, start)
-    versions, bad = new_dim_companies(delta, next_id(prior, "company_id"))
-    store.write_days(versions, "dim_companies", schemas.DIM_COMPANIES, ["company_id"], by_month=True, start=start)
+    versions, bad = new_dim_companies(master.company_delta(load.store).where(in_range), load.next_id("dim_companies"))
+    dim_companies = add(versions, "dim_companies")
     quarantined = [bad]
-    dim_companies = store.read("dim_companies", schemas.DIM_COMPANIES)
     ranges = version_ranges(dim_companies).cache()
 
     # Time: one row per day with bars or articles.
-    prior = store.read_before("dim_time", schemas.DIM_TIME, start)
     dates = bars.select(F.col("batch_date").alias("date")).union(articles.select(F.col("batch_date").alias("date")))
-    store.write_days(new_dim_time(dates, prior, next_id(prior, "time_id")), "dim_time", schemas.DIM_TIME,
-                     ["time_id"], by_month=True, start=start)
-    dim_time = store.read("dim_time", schemas.DIM_TIME)
+    stored = load.before("dim_time", schemas.DIM_TIME)
+    dim_time = add(new_dim_time(dates, stored, load.next_id("dim_time")), "dim_time")
 
     # Candles.
     candles = candle_rows(bars, ranges, dim_time).cache()
-    accepted = candles.where(F.col("_reason").isNull())
-    enforce([
-        foreign_key_violations(accepted, "candle_company_id", dim_companies, "company_id", "fact_candles"),
-        foreign_key_violations(accepted.where(F.col("candles_time_id").isNull()).withColumn("candles_time_id",
-                               F.lit(-1).cast("long")), "candles_time_id", dim_time, "time_id", "fact_candles"),
-    ])
-    prior = store.read_before("fact_candles", schemas.FACT_CANDLES, start)
-    store.write_days(new_fact_candles(candles, next_id(prior, "candle_id")), "fact_candles", schemas.FACT_CANDLES,
-                     ["candle_id"])
+    fact_candles = add(new_fact_candles(candles, load.next_id("fact_candles")), "fact_candles", by_day=True)
     quarantined.append(
         quarantine(candles.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
                    "fact_candles", BAR_POSITION, F.col("reason"), "batch_date")
@@ -283,37 +285,27 @@ def _load_range(store: Store, days: DataFrame, bars: DataFrame, articles: DataFr
 
     # News: topics, articles, then the two bridges.
     selected = select_articles(articles).cache()
-    prior = store.read_before("dim_topics", schemas.DIM_TOPICS, start)
-    store.write_days(new_dim_topics(selected, prior, next_id(prior, "topic_id")), "dim_topics",
-                     schemas.DIM_TOPICS, ["topic_id"], by_month=True, start=start)
-    dim_topics = store.read("dim_topics", schemas.DIM_TOPICS)
+    stored = load.before("dim_topics", schemas.DIM_TOPICS)
+    dim_topics = add(new_dim_topics(selected, stored, load.next_id("dim_topics")), "dim_topics")
 
     rows = news_rows(selected, dim_time).cache()
-    prior = store.read_before("dim_news", schemas.DIM_NEWS, start)
-    stored_articles = new_dim_news(rows, next_id(prior, "new_id")).checkpoint()
-    store.write_days(dim_news_columns(stored_articles), "dim_news", schemas.DIM_NEWS, ["new_id"], by_month=True,
-                     start=start)
+    stored_articles = new_dim_news(rows, load.next_id("dim_news")).checkpoint()
+    dim_news = add(dim_news_columns(stored_articles), "dim_news")
     quarantined.append(
         quarantine(rows.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
                    "dim_news", ARTICLE_POSITION, F.col("reason"), "batch_date")
     )
-    dim_news = store.read("dim_news", schemas.DIM_NEWS)
     links = title_links(stored_articles, dim_news).checkpoint()
 
     topic_rows = topic_bridge_rows(stored_articles, links, dim_topics).cache()
-    enforce([
-        foreign_key_violations(topic_rows, "matched_new_id", dim_news, "new_id", "fact_news_topics"),
-        foreign_key_violations(topic_rows, "topic_id", dim_topics, "topic_id", "fact_news_topics"),
-    ])
-    prior = store.read_before("fact_news_topics", schemas.FACT_NEWS_TOPICS, start)
     ok = topic_rows.where(F.col("relevance").isNotNull())
-    store.write_days(
-        assign_ids(ok, "new_topic_id", BRIDGE_ORDER, BRIDGE_BUCKETS, next_id(prior, "new_topic_id")).select(
+    topic_links = add(
+        assign_ids(ok, "new_topic_id", BRIDGE_ORDER, BRIDGE_BUCKETS, load.next_id("fact_news_topics")).select(
             "new_topic_id", F.col("matched_new_id").alias("new_topic_new_id"),
             F.col("topic_id").alias("new_topic_topic_id"), F.col("relevance").alias("new_topic_relevance_score"),
             F.col("batch_date").alias(LOAD_DATE),
         ),
-        "fact_news_topics", schemas.FACT_NEWS_TOPICS, ["new_topic_id"],
+        "fact_news_topics", by_day=True,
     )
     bad_entries = topic_rows.where(F.col("relevance").isNull()).dropDuplicates(ARTICLE_POSITION + ["entry_pos"])
     quarantined.append(
@@ -322,34 +314,59 @@ def _load_range(store: Store, days: DataFrame, bars: DataFrame, articles: DataFr
     )
 
     company_rows = company_bridge_rows(stored_articles, links, ranges).cache()
-    enforce([foreign_key_violations(company_rows, "new_company_company_id", dim_companies, "company_id",
-                                    "fact_news_companies")])
     ok = company_rows.where(F.col("relevance").isNotNull() & F.col("sentiment").isNotNull())
     joined = ok.join(links, ARTICLE_POSITION)
-    prior = store.read_before("fact_news_companies", schemas.FACT_NEWS_COMPANIES, start)
-    store.write_days(
-        assign_ids(joined, "new_company_id", BRIDGE_ORDER, BRIDGE_BUCKETS, next_id(prior, "new_company_id")).select(
+    company_links = add(
+        assign_ids(joined, "new_company_id", BRIDGE_ORDER, BRIDGE_BUCKETS, load.next_id("fact_news_companies")).select(
             "new_company_id", "new_company_company_id", F.col("matched_new_id").alias("new_company_new_id"),
             F.col("relevance").alias("new_company_relevance_score"),
             F.col("sentiment").alias("new_company_ticker_sentiment_score"),
             F.col("sentiment_label").alias("new_company_ticker_sentiment_label"),
             F.col("batch_date").alias(LOAD_DATE),
         ),
-        "fact_news_companies", schemas.FACT_NEWS_COMPANIES, ["new_company_id"],
+        "fact_news_companies", by_day=True,
     )
     bad_entries = company_rows.where(F.col("relevance").isNull() | F.col("sentiment").isNull())
     quarantined.append(
         quarantine(bad_entries, "fact_news_companies", ARTICLE_POSITION + ["entry_pos"], "score_not_a_number",
                    "batch_date")
     )
-    everything = quarantined[0]
-    for q in quarantined[1:]:
-        everything = everything.unionByName(q)
-    store.write_days(everything, QUARANTINE_TABLE, schemas.QUARANTINE, ["table_name"], by_month=True, start=start)
+    load.write(reduce(DataFrame.unionByName, quarantined), QUARANTINE_TABLE, schemas.QUARANTINE)
     for df in (ranges, candles, rows, selected, topic_rows, company_rows):
         df.unpersist()
 
-    store.mark_loaded(JOB, days.where((F.col(LOAD_DATE) >= F.lit(start)) & (F.col(LOAD_DATE) <= F.lit(end))))
+    # Only this load's days can break a rule: the others were checked before.
+    new = F.col(LOAD_DATE) >= F.lit(load.first_day)
+    candles, news = fact_candles.where(new), dim_news.where(new)
+    topic_links, company_links = topic_links.where(new), company_links.where(new)
+    enforce([
+        row_violations(dim_companies.where(new), check_columns(COMPANY_REQUIRED), "dim_companies"),
+        row_violations(candles, check_columns(["candle_company_id", "candles_time_id"]), "fact_candles"),
+        row_violations(news, check_columns(["new_title", "new_url", "news_time_id"]), "dim_news"),
+        unique_violations(dim_time, ["date"], "dim_time"),
+        unique_violations(dim_topics, ["topic_name"], "dim_topics"),
+        foreign_key_violations(candles, "candle_company_id", dim_companies, "company_id", "fact_candles"),
+        foreign_key_violations(candles, "candles_time_id", dim_time, "time_id", "fact_candles"),
+        foreign_key_violations(news, "news_time_id", dim_time, "time_id", "dim_news"),
+        foreign_key_violations(topic_links, "new_topic_new_id", dim_news, "new_id", "fact_news_topics"),
+        foreign_key_violations(topic_links, "new_topic_topic_id", dim_topics, "topic_id", "fact_news_topics"),
+        foreign_key_violations(company_links, "new_company_company_id", dim_companies, "company_id", "fact_news_companies"),
+        foreign_key_violations(company_links, "new_company_new_id", dim_news, "new_id", "fact_news_companies"),
+        id_gaps(load.count_rows(schemas.WAREHOUSE_TABLES)),
+    ])
+    load.publish(days)
+
+
+def id_gaps(counts: DataFrame) -> DataFrame:
+    """(rule, example) rows for days whose ids are not one unbroken run."""
+    gaps = counts.where(F.col("last_id") - F.col("first_id") + 1 != F.col("n_rows"))
+    return gaps.select(F.concat("table_name", F.lit(": ids without gaps")).alias("rule"),
+                       F.col(LOAD_DATE).cast("string").alias("example"))
+
+
+def rows_by_load_day(store: Store) -> DataFrame:
+    """Rows and id range that each load day gave each warehouse table."""
+    return store.read(f"_rows_{JOB}", ROWS_BY_DAY).select("table_name", LOAD_DATE, "n_rows", "first_id", "last_id")
 
 
 def warehouse_row_counts(store: Store) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.times import epoch_ms_utc_date, parse_published
 from marketlake.functions.text import is_decimal_integer
+from marketlake.operators.checks import ConstraintViolation
 from marketlake.plans import master, warehouse
-from marketlake.sources.tables import read_input
+from marketlake.sources.tables import INPUT_COLUMNS, read_input
 from marketlake.store import Store
 from marketlake.streaming import jobs as streams
 
@@ -57,12 +58,53 @@ def test_a_late_day_gives_the_tables_of_one_load_in_order(spark, landed, master_
 def test_a_late_day_needs_the_later_days_to_be_landed(spark):
     store = Store.create(spark)
     days = spark.createDataFrame([(d,) for d in DAYS], "load_date date")
-    store.mark_loaded("job", days.where(F.col("load_date") > F.lit(DAYS[0])))
+    store.begin("job", DAYS[1], DAYS[2]).publish(days.where(F.col("load_date") > F.lit(DAYS[0])))
     assert store.pending_range("job", days) == (DAYS[0], DAYS[2])
     with pytest.raises(ValueError, match="no longer landed"):
         store.pending_range("job", days.where(F.col("load_date") < F.lit(DAYS[2])))
 
 
+def _markets(spark, *regions):
+    """Market records made up for the test: (day, region, exchange list)."""
+    rows = [(day, i, "Equity", region, names, "09:30", "16:00", "open", None) for i, (day, region, names) in enumerate(regions)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in INPUT_COLUMNS["market_records"]))
+
+
+def _regions(store: Store) -> list:
+    return sorted((r["region_id"], r["region_name"], r["load_date"].month) for r in store.read("regions", schemas.REGIONS).collect())
+
+
+def test_a_late_snapshot_takes_over_the_rows_of_a_later_month(spark, landed):
+    january, february, march = (dt.date(2024, m, 1) for m in (1, 2, 3))
+    listings = landed[0].limit(0)
+    on_time = [(january, "Japan", "Tokyo"), (march, "Chile", "Santiago")]
+    store = Store.create(spark)
+    master.refresh_master(store, _markets(spark, *on_time), listings)
+    assert _regions(store) == [(1, "Japan", 1), (2, "Chile", 3)]
+    # Seen first in February now, so March is left without a new region.
+    late = _markets(spark, on_time[0], (february, "Chile", "Santiago"), on_time[1])
+    reopened = Store(spark, store.root)
+    master.refresh_master(reopened, late, listings)
+    assert _regions(reopened) == [(1, "Japan", 1), (2, "Chile", 2)]
+    assert _regions(Store(spark, store.root)) == _regions(reopened)
+
+
+def test_a_load_that_breaks_a_rule_changes_nothing(spark, landed, monkeypatch):
+    january, march = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    listings = landed[0].limit(0)
+    store = Store.create(spark)
+    master.refresh_master(store, _markets(spark, (january, "Japan", "Tokyo")), listings)
+    both = _markets(spark, (january, "Japan", "Tokyo"), (march, "Chile", "Santiago"))
+    with monkeypatch.context() as patch:
+        # Every new region gets the id of a stored one.
+        patch.setattr(master, "new_regions", lambda records, stored, start: stored)
+        with pytest.raises(ConstraintViolation):
+            master.refresh_master(store, both, listings)
+    assert _regions(Store(spark, store.root)) == [(1, "Japan", 1)]
+    master.refresh_master(store, both, listings)
+    assert _regions(store) == [(1, "Japan", 1), (2, "Chile", 3)]
+
+
 def test_parsers_reject_near_misses(spark):
     texts = spark.createDataFrame([("20240102T235960",), ("20240102T235959\n",), ("20240102T235959",)], "t string")
     assert [r[0] is None for r in texts.select(parse_published("t")).collect()] == [True, True, False]

@@ -31,25 +31,23 @@ def test_replay_adds_nothing(spark, sf0001):
 
 def test_resume_equals_one_full_load(spark, sf0001):
     full = jobs.warehouse_store(spark, sf0001)
-    resumed = _counts(jobs.resume_warehouse_load(spark, sf0001))
-    assert resumed == _counts(warehouse.warehouse_row_counts(full))
-
-
-def test_redo_of_a_partly_loaded_range_keeps_ids(spark, sf0001):
-    listings, bars, articles = (read_input(spark, sf0001, n) for n in ["listings", "daily_bars", "articles"])
-    shared = jobs.master_store(spark, sf0001)
-    store = Store.create(spark, "redo").with_master_of(shared)
-    warehouse.load_warehouse(store, listings, bars, articles, through=dt.date(2023, 6, 30))
-    # A stop after the candles of later days were written, before the log:
-    # run those days' candle step alone, then resume the whole load.
-    ranges = warehouse.version_ranges(store.read("dim_companies", warehouse.schemas.DIM_COMPANIES))
-    late = bars.where(F.col("batch_date") > F.lit(dt.date(2023, 6, 30)))
-    rows = warehouse.candle_rows(late, ranges, store.read("dim_time", warehouse.schemas.DIM_TIME))
-    store.write_days(warehouse.new_fact_candles(rows, 10_000_000), "fact_candles", warehouse.schemas.FACT_CANDLES)
-    warehouse.load_warehouse(store, listings, bars, articles)
-    want = warehouse.warehouse_table(jobs.warehouse_store(spark, sf0001), "fact_candles")
-    got = warehouse.warehouse_table(store, "fact_candles")
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert _counts(jobs.resume_warehouse_load(spark, sf0001)) == _counts(warehouse.warehouse_row_counts(full))
+
+
+def test_a_new_file_is_loaded_and_nothing_else(spark, sf0001, tmp_path):
+    bars = read_input(spark, sf0001, "daily_bars").where(F.month("batch_date") == 1)
+    first_day = bars.agg(F.min("batch_date")).first()[0]
+    for name in ("market_records", "listings", "articles"):
+        read_input(spark, sf0001, name).limit(0 if name == "articles" else 500).write.parquet(str(tmp_path / f"{name}.parquet"))
+    landed = str(tmp_path / "daily_bars.parquet")
+    bars.where(F.col("batch_date") == F.lit(first_day)).write.parquet(landed)
+    store = jobs.warehouse_store(spark, str(tmp_path))
+    loads = len(store.published())
+    days = store.loaded_days(warehouse.JOB).count()
+    assert len(jobs.warehouse_store(spark, str(tmp_path)).published()) == loads
+    bars.where(F.dayofmonth("batch_date") == 31).write.mode("append").parquet(landed)
+    assert jobs.warehouse_store(spark, str(tmp_path)).loaded_days(warehouse.JOB).count() == days + bars.where(
+        F.dayofmonth("batch_date") == 31).select("batch_date").distinct().count()
 
 
 def test_stream_fact_candles_equals_the_batch_fact(spark, sf0001):

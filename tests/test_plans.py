@@ -1,4 +1,4 @@
-"""Physical plans: day filters prune partitions, reports read only the
+"""Physical plans: day filters reach the scans, reports read only the
 columns they use, and no step evaluates Python per row."""
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rows_before_a_day_prune_partitions(spark, sf0001):
+def test_a_range_of_days_reaches_the_scan(spark, sf0001):
     store = jobs.warehouse_store(spark, sf0001)
-    plan = _plan(store.read_before("fact_candles", schemas.FACT_CANDLES, dt.date(2024, 1, 1)))
-    assert "PartitionFilters: [isnotnull(load_date" in plan and "2024-01-01" in plan
+    plan = _plan(store.read("fact_candles", schemas.FACT_CANDLES, before=dt.date(2024, 1, 1)))
+    assert "PushedFilters: [IsNotNull(load_date), LessThan(load_date,2024-01-01)]" in plan
 
 
 def test_reports_read_only_needed_columns(spark, sf0001):
