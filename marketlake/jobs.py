@@ -9,13 +9,14 @@ the load log and read the stored tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.plans import approx, master, quality, reports, warehouse
+from marketlake.plans import analysis, approx, master, quality, reports, warehouse
 from marketlake.sources import feeds, files
 from marketlake.sources.tables import INPUT_COLUMNS, read_input
 from marketlake.streaming import jobs as streams
@@ -98,6 +99,20 @@ def extract_company_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.replace(delta, "company_delta", schemas.COMPANY_DELTA).select(*schemas.public(schemas.COMPANY_DELTA))
 
 
+def _newest_snapshot(spark: SparkSession, source_dir: str) -> dt.date | None:
+    return read_input(spark, source_dir, "listings").agg(F.max("snapshot_date")).first()[0]
+
+
+def extract_day_companies(spark: SparkSession, source_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Companies first stored on the day before ``run_date`` (by default the
+    day after the newest listing snapshot), as a dataset named for it."""
+    store = master_store(spark, source_dir)
+    if run_date is None:
+        run_date = (_newest_snapshot(spark, source_dir) or dt.date.today()) + dt.timedelta(days=1)
+    companies = master.company_delta(store, run_date - dt.timedelta(days=1)).select(*schemas.DESCRIPTIVE)
+    return files.stage(companies, store.path(f"company_extracts/{run_date:%Y_%m_%d}"))
+
+
 def distinct_company_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.distinct_company_names(master_store(spark, source_dir))
 
@@ -202,6 +217,28 @@ company_version_history = _report(reports.company_version_history)
 quarantine_summary = _report(reports.quarantine_summary)
 
 
+price_indicators = _report(analysis.price_indicators)
+sector_daily_performance = _report(analysis.sector_daily_performance)
+ticker_risk_profile = _report(analysis.ticker_risk_profile)
+weekly_monthly_candles = _report(analysis.weekly_monthly_candles)
+momentum_backtest = _report(analysis.momentum_backtest)
+
+
+def articles_with_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stored article with its own topics and companies."""
+    return analysis.articles_with_entities(warehouse_store(spark, source_dir), read_input(spark, source_dir, "articles"))
+
+
+def news_price_reaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price moves after company mentions, per sentiment label."""
+    return analysis.news_price_reaction(warehouse_store(spark, source_dir), read_input(spark, source_dir, "articles"))
+
+
+def company_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renames, moves and delistings of every company, with their dates."""
+    return analysis.company_change_history(master_store(spark, source_dir), read_input(spark, source_dir, "listings"))
+
+
 def unmatched_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unmatched_tickers(warehouse_store(spark, source_dir), read_input(spark, source_dir, "daily_bars"))
 
@@ -223,6 +260,12 @@ def landing_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.landing_duplicates(dict(zip(names, _inputs(spark, source_dir, *names))))
 
 
+def feed_quality_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and too long values per landed table, day and column."""
+    names = list(quality.CHECKED_COLUMNS)
+    return quality.feed_quality_by_day(dict(zip(names, _inputs(spark, source_dir, *names))))
+
+
 # ------------------------------------------------------------ feeds and files
 
 
@@ -280,6 +323,13 @@ def publish_to_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.publish_to_lake(_responses(spark, source_dir), root).cache()
 
 
+def stage_newest_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the newest bars, news and company extract for the daily load."""
+    store, day = master_store(spark, source_dir), _newest_snapshot(spark, source_dir)
+    companies = master.company_delta(store, day).select(*schemas.public(schemas.COMPANY_DELTA))
+    return files.stage_newest(_responses(spark, source_dir), companies, day, store.path("staged"))
+
+
 def scan_file_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog of the raw snapshot files written for ``source_dir``."""
     store = Store.for_source(spark, source_dir)

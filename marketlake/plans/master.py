@@ -12,13 +12,14 @@ whole once its rules hold; a rerun finds its snapshots loaded.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions import blank_to_null, is_decimal_integer, midnight, split_list
+from marketlake.functions import blank_to_null, changed_on, is_decimal_integer, midnight, split_list
 from marketlake.operators.checks import (
     check_columns,
     enforce,
@@ -243,6 +244,12 @@ def company_rows(listings: DataFrame, exchanges: DataFrame, industries: DataFram
     )
 
 
+def accepted_companies(store: Store, listings: DataFrame) -> DataFrame:
+    """Listing positions that can become a company, new or stored before."""
+    parents = (store.read(name, schemas.MASTER_TABLES[name]) for name in ("exchanges", "industries", "sicindustries"))
+    return company_rows(listings, *parents).where(F.col("reason").isNull())
+
+
 def new_companies(rows: DataFrame, stored: DataFrame, start: int) -> DataFrame:
     """Companies first stored by the accepted ``rows``: first row per
     (ticker, delisted); renames are ignored, a delisting adds a row."""
@@ -368,11 +375,15 @@ def master_table(store: Store, name: str) -> DataFrame:
     return store.read(name, schema).select(*schemas.public(schema))
 
 
-def company_delta(store: Store) -> DataFrame:
-    """Denormalized companies by the day they were first stored: each
-    company with its exchange, region, industry and SIC names (null when a
-    parent is missing)."""
-    companies = store.read("companies", schemas.COMPANIES)
+def company_delta(store: Store, day: dt.date | None = None) -> DataFrame:
+    """Denormalized companies by the day they were first stored, or those of
+    one ``day``: each company with its exchange, region, industry and SIC
+    names (null when a parent is missing)."""
+    if day is None:
+        companies = store.read("companies", schemas.COMPANIES)
+    else:
+        companies = store.read("companies", schemas.COMPANIES, since=day, before=day + dt.timedelta(days=1))
+        companies = companies.where(changed_on("company_update_time_stamp", day))
     exchanges = store.read("exchanges", schemas.EXCHANGES).select(
         F.col("exchange_id").alias("company_exchange_id"), "exchange_name", "exchange_region_id")
     regions = store.read("regions", schemas.REGIONS).select(

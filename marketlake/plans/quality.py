@@ -3,6 +3,8 @@ reject, find late or unmatched, and how often records were landed twice."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +113,56 @@ def landing_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Columns whose values are checked as they land, with the most characters
+# that the warehouse stores, if it sets a limit.
+CHECKED_COLUMNS: dict[str, dict[str, int | None]] = {
+    "listings": {
+        "ticker": 10, "currency": 10, "exchange": 100, "name": 255, "category": 255, "location": 255, "industry": 255,
+        "sector": 255, "sicIndustry": 255, "sicSector": 255, "sic": None, "isDelisted": None,
+    },
+    "market_records": {"region": 50, "primary_exchanges": None, "local_open": None, "local_close": None},
+    "daily_bars": {"T": 10, **dict.fromkeys(["v", "vw", "o", "c", "h", "l", "ts", "n"])},
+    "articles": {
+        "title": None, "url": None, "time_published": 15, "overall_sentiment_score": None, "overall_sentiment_label": 255,
+    },
+}
+
+
+def feed_quality_by_day(tables: dict[str, DataFrame]) -> DataFrame:
+    """Missing and too long values per table, day and column.
+
+    Each record becomes its position and two sets of flags before copies are
+    removed, so texts are never shuffled.
+    """
+    parts = []
+    for name, df in tables.items():
+        types = dict(df.dtypes)
+        missing, too_long = {}, {}
+        for column, most in CHECKED_COLUMNS[name].items():
+            value = blank_to_null(column) if types[column] == "string" else F.col(column)
+            missing[column] = value.isNull()
+            too_long[column] = F.coalesce(F.length(column) > most, F.lit(False)) if most else F.lit(False)
+        position = LANDING_POSITION[name]
+        flags = df.select(
+            *position, F.struct(*(c.alias(n) for n, c in missing.items())).alias("missing"),
+            F.struct(*(c.alias(n) for n, c in too_long.items())).alias("too_long"),
+        ).dropDuplicates(position)
+        counts = flags.groupBy(F.col(position[0]).alias("load_date")).agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.array(*(
+                F.struct(
+                    F.lit(column).alias("column_name"), F.count_if(F.col("missing")[column]).alias("n_missing"),
+                    F.count_if(F.col("too_long")[column]).alias("n_too_long"),
+                )
+                for column in missing
+            )).alias("columns"),
+        )
+        parts.append(counts.select(F.lit(name).alias("table_name"), "load_date", "n_records", F.inline("columns")).select(
+            "table_name", "load_date", "column_name", "n_records", "n_missing", "n_too_long"
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def latest_listing_snapshot(listings: DataFrame) -> DataFrame:
     """Every row of the newest snapshot, copies included."""
     newest = listings.agg(F.max("snapshot_date").alias("_newest"))

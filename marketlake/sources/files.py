@@ -9,6 +9,8 @@ day never falls back to an older one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -127,26 +129,42 @@ def scan_file_catalog(spark: SparkSession, root: str, min_bytes: int = LARGE_FIL
     )
 
 
-def scan_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Records of the newest snapshot file of each feed, even when that file
-    is empty (then no records, never an older file's)."""
-    catalog = scan_file_catalog(spark, root).where("is_newest").select("path")
-    paths = [r["path"] for r in catalog.collect()]
-    if not paths:
-        return spark.createDataFrame([], "value string")
-    return spark.read.text(paths)
+def scan_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Records of the newest day under ``root``, the JSON Lines snapshots of
+    one feed, from all files of that day. A day without records gives none;
+    an older day never takes its place."""
+    # Folders, not files: a day without records may have none.
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_date=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    days = [folder.getPath().toString() for folder in found or []]
+    return scan_json_lines(spark, max(days), schema) if days else spark.createDataFrame([], schema)
 
 
 def json_to_parquet(spark: SparkSession, snapshot_root: str, dst: str, schema: StructType) -> int:
-    """Convert the newest JSON Lines snapshot under ``snapshot_root`` to
-    Parquet at ``dst`` with a fixed schema; no snapshot is a no-op.
-    Returns the number of rows written."""
-    newest = scan_file_catalog(spark, snapshot_root).where("is_newest").select("path").collect()
-    if not newest:
-        return 0
-    rows = spark.read.schema(schema).json([r["path"] for r in newest])
-    rows.write.mode("overwrite").parquet(dst)
-    return spark.read.parquet(dst).count()
+    """Convert the newest snapshot under ``snapshot_root`` to Parquet at
+    ``dst`` with a fixed schema, and return the number of rows written."""
+    return stage(scan_latest_snapshot(spark, snapshot_root, schema), dst).count()
+
+
+def stage(records: DataFrame, dst: str) -> DataFrame:
+    """Replace the dataset at ``dst`` by ``records``, which may be none, and
+    read it back."""
+    records.write.mode("overwrite").parquet(dst)
+    return records.sparkSession.read.schema(records.schema).parquet(dst)
+
+
+def stage_newest(responses: DataFrame, companies: DataFrame, company_day: dt.date | None, root: str) -> DataFrame:
+    """Stage the newest day of bars and news, and the ``companies`` of
+    ``company_day``, as typed Parquet datasets under ``root``; returns
+    (dataset, snapshot_date, n_rows)."""
+    feeds_of = responses.groupBy("feed").agg(F.max("batch_date").alias("day")).where(F.col("feed").isin("bars", "news"))
+    newest = {row["feed"]: row["day"] for row in feeds_of.collect()}
+    found = [("companies", company_day, companies)] if company_day is not None else []
+    for feed, day in newest.items():
+        of_day = responses.where((F.col("feed") == feed) & (F.col("batch_date") == F.lit(day)))
+        found.append((feed, day, feed_records(of_day)[feed]))
+    rows = [(dataset, day, stage(records, f"{root}/{dataset}").count()) for dataset, day, records in found]
+    return responses.sparkSession.createDataFrame(rows, "dataset string, snapshot_date date, n_rows long")
 
 
 def query_to_parquet(spark: SparkSession, query: str, dst: str, args: dict | None = None) -> None:
