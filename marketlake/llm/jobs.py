@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import decontaminate, jaccard, licenses, packing, passages, pii, quality, repeats, shards, urls
+from marketlake.llm import (
+    audit,
+    decontaminate,
+    jaccard,
+    licenses,
+    packing,
+    passages,
+    pii,
+    quality,
+    repeats,
+    shards,
+    toxicity,
+    urls,
+)
 from marketlake.llm.tables import read_table
 
 
@@ -67,3 +80,16 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict per document."""
     return quality.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. One fifth of the documents is held out:
+    their labels are never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove, in every order, per language."""
+    return audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
