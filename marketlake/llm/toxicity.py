@@ -10,6 +10,7 @@ trained in numpy, from labels of whole documents.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from itertools import count, islice
 
@@ -193,7 +194,7 @@ def train(examples: list[tuple[list[list[bytes]], int]], seed: int = 1) -> tuple
     owner = np.repeat(np.arange(len(examples)), [len(found) for found, _ in examples])
     labels = np.array([label for _, label in examples], np.float32)[owner]
     chosen, step = np.ones(len(windows), bool), 0
-    passes = max(3, -(-UPDATES * BATCH // len(windows)))
+    passes = min(max(3, -(-UPDATES * BATCH // len(windows))), 12)
     for turn in range(passes):
         if 3 * turn >= passes:
             scores = score_texts(net, known, windows)
@@ -225,7 +226,7 @@ def score_texts(net: dict[str, np.ndarray], known: np.ndarray, texts: list[list[
     return _sigmoid(np.maximum.reduceat(scores, np.cumsum(counts) - counts).astype(np.float64))
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> list[tuple[list[list[bytes]], int]]:
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A bounded sample of labelled documents, as some of their windows."""
     ranked = F.xxhash64("doc_id")
     sample = [labels.where(F.col("toxic") == label).orderBy(ranked, "doc_id").limit(EXAMPLES) for label in (0, 1)]
@@ -247,9 +248,23 @@ def _examples(docs: DataFrame, labels: DataFrame) -> list[tuple[list[list[bytes]
     chosen = docs.join(sample, F.col("doc_id") == F.col("_doc")).select(
         "doc_id", F.col("_toxic").alias("toxic"), F.col("text").cast("binary").alias("text")
     )
-    found = chosen.mapInArrow(batch, "doc_id long, toxic int, windows array<binary>").toArrow().to_pylist()
-    found.sort(key=lambda row: (row["doc_id"], row["toxic"], row["windows"]))
-    return [([window.split() for window in row["windows"]], row["toxic"]) for row in found]
+    return chosen.mapInArrow(batch, "doc_id long, toxic int, windows array<binary>")
+
+
+def _fitted(examples: DataFrame) -> tuple[tuple | None, float]:
+    """The network and the share of toxic examples; no network where the
+    examples lack one of the labels. The bounded sample is fitted in a task."""
+
+    def fit(batches):
+        rows = sorted((row for found in batches for row in found.to_pylist()), key=lambda row: (row["doc_id"], row["toxic"]))
+        toxic = sum(row["toxic"] for row in rows)
+        network = None
+        if 0 < toxic < len(rows):
+            network = pickle.dumps(train([([window.split() for window in row["windows"]], row["toxic"]) for row in rows]))
+        yield pa.RecordBatch.from_pydict({"network": pa.array([network], pa.binary()), "share": [toxic / max(len(rows), 1)]})
+
+    row = examples.repartition(1).mapInArrow(fit, "network binary, share double").first()
+    return (pickle.loads(row["network"]) if row["network"] else None), row["share"]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -262,12 +277,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic ones, or 0. Rows that repeat come back as often; equal texts have
     equal scores; other columns are ignored.
     """
-    examples = _examples(docs, labels)
-    toxic = [label for _, label in examples]
-    if len(set(toxic)) < 2:
-        share = sum(toxic) / max(len(toxic), 1)
-        return docs.select("doc_id", F.lit(float(share)).alias("score"))
-    network = docs.sparkSession.sparkContext.broadcast(train(examples))
+    network, share = _fitted(_examples(docs, labels))
+    if network is None:
+        return docs.select("doc_id", F.lit(share).alias("score"))
+    network = docs.sparkSession.sparkContext.broadcast(network)
 
     def batch(batches):
         for rows in rows_of(batches, 64):
