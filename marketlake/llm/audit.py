@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import stored
 from marketlake.llm.words import mix, rows_of
 
 STARTS_WORD, ENDS_WORD, CAPITAL, SYMBOL, CODE_POINT = 1, 2, 4, 8, 16
@@ -136,7 +137,7 @@ def failed_sets(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("long")).alias("good"), F.max((F.col("toxic") == 1).cast("long")).alias("toxic")
     )
-    rows = text_counts(docs).select("doc_id", "part", "digest", failed.alias("failed")).join(marks, "doc_id", "left")
+    rows = stored(text_counts(docs).select("doc_id", "part", "digest", failed.alias("failed"))).join(marks, "doc_id", "left")
     rows = rows.fillna(0, ["good", "toxic"]).withColumn("n", F.lit(1).cast("long"))
     sums = ["n", "good", "toxic"]
     row = F.struct("part", "failed", *sums)
