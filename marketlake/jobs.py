@@ -340,34 +340,36 @@ def scan_file_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streams
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return Store.create(spark, "stream-" + name).root
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The folder of a stream's tables and checkpoint, from which the next
+    call goes on."""
+    return Store.for_source(spark, source_dir).path("stream-" + name)
 
 
 def stream_land_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.stream_land_bars(streams.input_stream(spark, source_dir, "daily_bars"),
-                                    _stream_root(spark, "bars")).select(*[c for c, _ in INPUT_COLUMNS["daily_bars"]])
+                                    _stream_root(spark, source_dir, "bars")).select(*[c for c, _ in INPUT_COLUMNS["daily_bars"]])
 
 
 def stream_daily_market_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.stream_daily_market_summary(streams.input_stream(spark, source_dir, "daily_bars"),
-                                               _stream_root(spark, "market-summary"))
+                                               _stream_root(spark, source_dir, "market-summary"))
 
 
 def stream_news_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.stream_news_by_hour(streams.input_stream(spark, source_dir, "articles"),
-                                       _stream_root(spark, "news-hours"))
+                                       _stream_root(spark, source_dir, "news-hours"))
 
 
 def stream_ticker_mentions_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.stream_ticker_mentions_hourly(streams.input_stream(spark, source_dir, "articles"),
-                                                 _stream_root(spark, "mentions"))
+                                                 _stream_root(spark, source_dir, "mentions"))
 
 
 def stream_fact_candles(spark: SparkSession, source_dir: str) -> DataFrame:
     store = warehouse_store(spark, source_dir)
     return streams.stream_fact_candles(streams.input_stream(spark, source_dir, "daily_bars"), store,
-                                       _stream_root(spark, "candles"))
+                                       _stream_root(spark, source_dir, "candles"))
 
 
 # ------------------------------------------------------------ approximate

@@ -63,6 +63,12 @@ def test_stream_land_bars_keeps_each_position_once(spark, sf0001):
     assert sorted(landed.collect()) == sorted(bars.dropDuplicates(["batch_date", "page_no", "rec_pos"]).collect())
 
 
+def test_a_stream_goes_on_where_it_stopped(spark, sf0001):
+    first = jobs.stream_land_bars(spark, sf0001)
+    again = jobs.stream_land_bars(spark, sf0001)
+    assert again.count() > 0 and sorted(again.inputFiles()) == sorted(first.inputFiles())
+
+
 def test_stream_summaries_equal_batch_aggregates(spark, sf0001):
     summary = {r["trade_date"]: tuple(r)[1:] for r in jobs.stream_daily_market_summary(spark, sf0001).collect()}
     bars = read_input(spark, sf0001, "daily_bars").dropDuplicates(["batch_date", "page_no", "rec_pos"])
