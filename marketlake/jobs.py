@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.plans import analysis, approx, master, quality, reports, warehouse
+from marketlake.plans import analysis, approx, master, quality, reports, responses, warehouse
 from marketlake.sources import feeds, files
 from marketlake.sources.tables import INPUT_COLUMNS, read_input
 from marketlake.streaming import jobs as streams
@@ -234,6 +234,11 @@ def news_price_reaction(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.news_price_reaction(warehouse_store(spark, source_dir), read_input(spark, source_dir, "articles"))
 
 
+def linked_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies that articles name together, and how alike they move."""
+    return analysis.linked_companies(warehouse_store(spark, source_dir), read_input(spark, source_dir, "articles"))
+
+
 def company_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Renames, moves and delistings of every company, with their dates."""
     return analysis.company_change_history(master_store(spark, source_dir), read_input(spark, source_dir, "listings"))
@@ -266,6 +271,12 @@ def feed_quality_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.feed_quality_by_day(dict(zip(names, _inputs(spark, source_dir, *names))))
 
 
+def reconcile_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored, quarantined and skipped records per feed and day."""
+    names = list(quality.TARGETS)
+    return quality.reconcile_daily_load(warehouse_store(spark, source_dir), dict(zip(names, _inputs(spark, source_dir, *names))))
+
+
 # ------------------------------------------------------------ feeds and files
 
 
@@ -276,11 +287,7 @@ def _responses(spark: SparkSession, source_dir: str) -> DataFrame:
 def _quarantined_ingest(spark: SparkSession, source_dir: str, decoded, name: str) -> DataFrame:
     """Write the responses a decoder rejected and return its records."""
     store = Store.for_source(spark, source_dir)
-    rejected = decoded.rejected.select(
-        F.lit(name).alias("table_name"), F.to_json(F.struct("request_no")).alias("source_key"), "reason",
-        F.col("body").alias("record"), F.col("batch_date").alias("load_date"),
-    )
-    store.replace(rejected, "_quarantine_" + name, schemas.QUARANTINE)
+    store.replace(responses.rejected_responses(decoded, name), "_quarantine_" + name, schemas.QUARANTINE)
     return decoded.records
 
 
@@ -337,6 +344,15 @@ def scan_file_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.scan_file_catalog(spark, store.path("raw"))
 
 
+def warehouse_from_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the master and warehouse tables from the responses alone, in a
+    store of their own; rows per table and load day."""
+    store = Store.for_source(spark, f"{source_dir.rstrip('/')}/feed_responses.parquet")
+    with _load_lock:
+        _load_new_files(store, source_dir, ("feed_responses",), responses.load_responses)
+    return responses.rows_by_table_and_day(store)
+
+
 # ------------------------------------------------------------ streams
 
 

@@ -12,9 +12,9 @@ from marketlake import schemas
 from marketlake.functions import blank_to_null, epoch_ms_to_timestamp, epoch_ms_utc_date, fill_otc, split_list
 from marketlake.operators.versions import match_current_version, version_ranges
 from marketlake.plans import master
-from marketlake.plans.warehouse import last_bars, warehouse_table
+from marketlake.plans.warehouse import QUARANTINE_TABLE, last_bars, rows_by_load_day, warehouse_table
 from marketlake.sources.tables import LANDING_POSITION
-from marketlake.store import Store
+from marketlake.store import LOAD_DATE, Store
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
@@ -113,6 +113,34 @@ def landing_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# The table that each feed's records end in.
+TARGETS = {"listings": "companies", "daily_bars": "fact_candles", "articles": "dim_news"}
+
+
+def reconcile_daily_load(store: Store, tables: dict[str, DataFrame]) -> DataFrame:
+    """What became of the records landed per feed and day.
+
+    Every landing position counts once: as stored, as quarantined, or as
+    skipped, which is the rest. Stored and quarantined records are counted from
+    what the loads recorded per day, so only the landed tables are read whole.
+    """
+    landed = reduce(DataFrame.unionByName, (
+        tables[feed].groupBy(F.col(LANDING_POSITION[feed][0]).alias(LOAD_DATE)).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.countDistinct(*LANDING_POSITION[feed][1:]).alias("n_positions")
+        ).withColumns({"feed": F.lit(feed), "table_name": F.lit(target)})
+        for feed, target in TARGETS.items()
+    ))
+    stored = rows_by_load_day(store).unionByName(rows_by_load_day(store, master.JOB)).select("table_name", LOAD_DATE, F.col("n_rows").alias("n_stored"))
+    set_aside = reduce(DataFrame.unionByName, (store.read(t, schemas.QUARANTINE) for t in (master.QUARANTINE_TABLE, QUARANTINE_TABLE)))
+    set_aside = set_aside.groupBy("table_name", LOAD_DATE).agg(F.countDistinct("source_key").alias("n_quarantined"))
+    keys = ["table_name", LOAD_DATE]
+    counted = landed.join(stored, keys, "left").join(set_aside, keys, "left").fillna(0, ["n_stored", "n_quarantined"])
+    return counted.select(
+        "feed", LOAD_DATE, "n_rows", (F.col("n_rows") - F.col("n_positions")).alias("n_copies"), "n_stored", "n_quarantined",
+        (F.col("n_positions") - F.col("n_stored") - F.col("n_quarantined")).alias("n_skipped"),
+    )
+
+
 # Columns whose values are checked as they land, with the most characters
 # that the warehouse stores, if it sets a limit.
 CHECKED_COLUMNS: dict[str, dict[str, int | None]] = {

@@ -240,20 +240,27 @@ BRIDGE_BUCKETS = ["batch_date", "window_no", "page_no", "rec_pos"]
 
 
 def load_warehouse(store: Store, listings: DataFrame, bars: DataFrame, articles: DataFrame,
-                   through=None) -> DataFrame:
+                   through=None, answered: DataFrame | None = None) -> DataFrame:
     """Load every pending day (up to ``through``) into the seven warehouse
     tables and return (table_name, row_count). The master tables must have
     been refreshed into the same store. All rules are checked before any
-    stored table changes."""
+    stored table changes.
+
+    ``answered`` (one column of dates) is for records decoded from responses:
+    the days on which the feeds answered, perhaps without records. ``articles``
+    then holds only those that count; otherwise the provider's cap decides.
+    """
     days = load_days(listings, bars, articles)
+    if answered is not None:
+        days = days.union(answered).distinct()
     start, end = store.pending_range(JOB, days, through)
     if start is not None:
         in_range = F.col(LOAD_DATE).between(F.lit(start), F.lit(end))
-        _load_days(store.begin(JOB, start, end), days.where(in_range), bars, articles)
+        _load_days(store.begin(JOB, start, end), days.where(in_range), bars, articles, answered)
     return warehouse_row_counts(store)
 
 
-def _load_days(load: Load, days: DataFrame, bars: DataFrame, articles: DataFrame) -> None:
+def _load_days(load: Load, days: DataFrame, bars: DataFrame, articles: DataFrame, answered: DataFrame | None) -> None:
     in_range = F.col("batch_date").between(F.lit(load.first_day), F.lit(load.last_day))
     bars = bars.where(in_range)
     articles = articles.where(in_range)
@@ -272,6 +279,8 @@ def _load_days(load: Load, days: DataFrame, bars: DataFrame, articles: DataFrame
 
     # Time: one row per day with bars or articles.
     dates = bars.select(F.col("batch_date").alias("date")).union(articles.select(F.col("batch_date").alias("date")))
+    if answered is not None:
+        dates = dates.union(answered.where(in_range))
     stored = load.before("dim_time", schemas.DIM_TIME)
     dim_time = add(new_dim_time(dates, stored, load.next_id("dim_time")), "dim_time")
 
@@ -284,7 +293,7 @@ def _load_days(load: Load, days: DataFrame, bars: DataFrame, articles: DataFrame
     )
 
     # News: topics, articles, then the two bridges.
-    selected = select_articles(articles).cache()
+    selected = (select_articles(articles) if answered is None else articles).cache()
     stored = load.before("dim_topics", schemas.DIM_TOPICS)
     dim_topics = add(new_dim_topics(selected, stored, load.next_id("dim_topics")), "dim_topics")
 
@@ -364,9 +373,9 @@ def id_gaps(counts: DataFrame) -> DataFrame:
                        F.col(LOAD_DATE).cast("string").alias("example"))
 
 
-def rows_by_load_day(store: Store) -> DataFrame:
-    """Rows and id range that each load day gave each warehouse table."""
-    return store.read(f"_rows_{JOB}", ROWS_BY_DAY).select("table_name", LOAD_DATE, "n_rows", "first_id", "last_id")
+def rows_by_load_day(store: Store, job: str = JOB) -> DataFrame:
+    """Rows and id range that each load day gave each table of ``job``."""
+    return store.read(f"_rows_{job}", ROWS_BY_DAY).select("table_name", LOAD_DATE, "n_rows", "first_id", "last_id")
 
 
 def warehouse_row_counts(store: Store) -> DataFrame:

@@ -201,3 +201,30 @@ def test_the_newest_snapshot_is_read_whole_or_empty(spark, tmp_path):
     spark.range(0).coalesce(1).write.json(f"{root}/batch_date=2024-01-03")
     newest = scan_latest_snapshot(spark, root, schema)
     assert stage(newest, str(tmp_path / "staged")).count() == 0 and newest.columns == ["id"]
+
+
+def test_linked_companies_equal_a_plain_computation(spark, store):
+    # Made-up articles; the first two are copies at one address, naming both companies between them.
+    score = ("1", "1", "Neutral")
+    named = [("u1", ["AAA"]), ("u1", ["BBB", "BBB"]), ("u2", ["AAA", "AAA"]), ("u3", ["BBB", "AAA"]), ("u4", ["ZZZ", "AAA"]), ("u5", None)]
+    rows = [_article(i, "t", "20240103T100000", None, tickers and [(t, *score) for t in tickers]) for i, (_, tickers) in enumerate(named)]
+    rows = [(*row[:5], url, *row[6:]) for row, (url, _) in zip(rows, named)]
+    articles = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in INPUT_COLUMNS["articles"]))
+    returns = [{day: r for (day, *_), r in zip(rows, _returns(rows)) if r is not None} for rows in _series().values()]
+    days = sorted(returns[0].keys() & returns[1].keys())
+    want = statistics.correlation(*([of[d] for d in days] for of in returns))
+    found = [tuple(r) for r in analysis.linked_companies(store, articles).collect()]
+    assert found == [("AAA", "BBB", 2, 0.5, len(days), pytest.approx(want))]
+    assert analysis.linked_companies(store, articles.where("false")).count() == 0
+
+
+def test_a_pair_without_common_dates_or_with_level_prices_has_no_correlation(spark, store, monkeypatch):
+    level = [("AAA", DAY + dt.timedelta(days=i), 0.0) for i in range(3)] + [("BBB", DAY + dt.timedelta(days=i), i / 10) for i in range(2, 5)]
+    prices = spark.createDataFrame(level, "company_ticket string, trade_date date, daily_return double")
+    monkeypatch.setattr(analysis, "daily_prices", lambda _: prices)
+    series = {r[0]: r[1] for r in analysis.return_series(store).collect()}
+    assert series == {"AAA": [0.0, 0.0, 0.0], "BBB": [None, None, 0.2, 0.3, 0.4]}
+    articles = spark.createDataFrame(ARTICLES, ", ".join(f"{c} {t}" for c, t in INPUT_COLUMNS["articles"]))
+    assert [tuple(r)[4:] for r in analysis.linked_companies(store, articles).collect()] == [(1, None)]
+    monkeypatch.setattr(analysis, "daily_prices", lambda _: prices.where("company_ticket = 'AAA'"))
+    assert [tuple(r)[4:] for r in analysis.linked_companies(store, articles).collect()] == [(0, None)]
