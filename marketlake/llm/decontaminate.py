@@ -2,8 +2,8 @@
 
 Numbers, names and units become typed placeholders, so a question matches
 copies of itself with other values. Windows of template words are joined by
-hash, and the values in a document must replace those of the benchmark item
-consistently.
+hash, and within one copy of a benchmark item the values must replace those of
+the item consistently.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import broadcast_marks, is_marked, stored
@@ -73,8 +73,8 @@ def templates(at: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nd
 def _template_windows(table: DataFrame, id_column: str, sizes: list[int], likely=None) -> DataFrame:
     """Windows (``id``, ``size``, ``key``, ``at``, ``slots``) of every text.
 
-    A window that is mostly placeholders says too little and is left out.
-    ``likely`` drops windows that no benchmark item has.
+    A window that is mostly placeholders says too little, so its own words are
+    its key. ``likely`` drops windows that no benchmark item has.
     """
 
     def batch(batches):
@@ -91,9 +91,10 @@ def _template_windows(table: DataFrame, id_column: str, sizes: list[int], likely
                     if len(hashes) == 0:
                         continue
                     filled = np.concatenate([[0], np.cumsum(slot)])
-                    keep = 2 * (filled[size:] - filled[:-size]) <= size
-                    if likely is not None:
-                        keep &= is_marked(likely, hashes)
+                    vague = 2 * (filled[size:] - filled[:-size]) > size
+                    if vague.any():
+                        hashes = np.where(vague, window_hashes(value, size), hashes)
+                    keep = np.ones(len(hashes), bool) if likely is None else is_marked(likely, hashes)
                     for at in np.flatnonzero(keep):
                         run = slice(at, at + size)
                         found["id"].append(key)
@@ -116,9 +117,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
     """Documents that hold a benchmark item, perhaps with other values.
 
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's windows found
-    in the document) and ``n_changed`` (values that differ), for a share of at
-    least ``min_share``. An item's value must become the same value wherever
-    it recurs; windows where it does not are not counted. Items of fewer than
+    in one copy) and ``n_changed`` (values that differ), of the fullest copy in
+    the document, for a share of at least ``min_share``. Within a copy an item's
+    value must become the same value wherever it recurs; windows where it does
+    not are not counted. Windows lie in one copy if words put in or left out
+    move them by at most half the item's length. Items of fewer than
     ``window`` words are matched as a whole; those of fewer than 5 words, and
     null or empty texts, match nothing. Repeated rows give one result.
     """
@@ -127,24 +130,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 8, m
     sizes = [row.size_ for row in items.select(F.col("size").alias("size_")).distinct().collect()]
     likely = broadcast_marks(items, F.col("key"))
     found = _template_windows(docs, "doc_id", sorted(sizes), likely)
-    found = found.select(F.col("id").alias("doc_id"), "size", "key", F.col("slots").alias("doc_slots"))
+    found = found.select(F.col("id").alias("doc_id"), "size", "key", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
     matched = found.join(items.withColumnRenamed("id", "item_id"), ["key", "size"])
     pairs = F.arrays_zip("slots", "doc_slots")
-    matched = stored(matched.select("doc_id", "item_id", "at", pairs.alias("pairs")).distinct())
-
-    values = matched.select("doc_id", "item_id", F.explode("pairs").alias("p")).groupBy("doc_id", "item_id", "p").count()
-    chosen = values.groupBy("doc_id", "item_id", F.col("p.slots").alias("was")).agg(
+    start = (F.col("doc_at") - F.col("at")).alias("start")
+    matched = matched.select("doc_id", "item_id", "at", start, "n_words", pairs.alias("pairs")).distinct()
+    by_start = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    apart = (2 * (F.col("start") - F.lag("start").over(by_start)) > F.col("n_words")).cast("int")
+    matched = matched.withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("copy", F.sum("apart").over(by_start))
+    copy = ["doc_id", "item_id", "copy"]
+    matched = stored(matched.select(*copy, "at", "pairs"))
+
+    values = matched.select(*copy, F.explode("pairs").alias("p")).groupBy(*copy, "p").count()
+    chosen = values.groupBy(*copy, F.col("p.slots").alias("was")).agg(
         F.max_by("p.doc_slots", F.struct("count", "p.doc_slots")).alias("now")
     )
-    chosen = chosen.groupBy("doc_id", "item_id").agg(
+    chosen = chosen.groupBy(*copy).agg(
         F.collect_set(F.struct(F.col("was").alias("slots"), F.col("now").alias("doc_slots"))).alias("chosen"),
         F.count_if(F.col("was") != F.col("now")).alias("n_changed"),
     )
     fits = F.size(F.array_except("pairs", F.coalesce("chosen", F.array().cast(dict(matched.dtypes)["pairs"])))) == 0
-    counted = matched.join(chosen, ["doc_id", "item_id"], "left").where(fits)
-    counted = counted.groupBy("doc_id", "item_id").agg(
+    counted = matched.join(chosen, copy, "left").where(fits).groupBy(*copy).agg(
         F.countDistinct("at").alias("n"), F.coalesce(F.max("n_changed"), F.lit(0)).alias("n_changed")
     )
+    best = F.max_by(F.struct("n", "n_changed"), F.struct("n", -F.col("n_changed"))).alias("best")
+    counted = counted.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
     totals = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("total"))
     share = (F.col("n") / F.col("total")).alias("share")
     return counted.join(totals, "item_id").select("doc_id", "item_id", share, "n_changed").where(F.col("share") >= min_share)
