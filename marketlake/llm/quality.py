@@ -2,17 +2,17 @@
 
 Fixed rules reject texts that are too short or repeat themselves. On top of
 them, measured signals reject a text beyond a cutoff. Cutoffs are chosen per
-language on labelled documents: the cutoffs of all signals together are
-certified when an exact binomial test shows, at a significance level shared
-out over all rules that could be chosen, that they reject at most a given
-share of good documents.
+language: bad and unlabelled documents settle in which order cutoffs are taken
+up, and exact binomial tests on the good documents, one after the other until
+one fails, show how far one may go and still reject at most a given share of
+good documents.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import stored
@@ -31,8 +31,9 @@ SIGNALS = {
 }
 # Cutoffs tried for every signal.
 CUTOFFS = [0.01, 0.02, 0.03, 0.05, 0.075, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7]
-# Parts of the allowed false rejections that each signal may use, tried in turn.
-PARTS = [1.0, 0.75, 0.5, 0.35, 0.25, 0.15, 0.1, 0.05, 0.0]
+# A cutoff is taken up if bad documents exceed it this many times as often as
+# unlabelled ones.
+MIN_LIFT = 2
 
 
 # Low bits of a packed window that hold its position in the text.
@@ -123,36 +124,66 @@ def beyond_cutoffs() -> Column:
     return beyond
 
 
+def _signal_levels(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """How many documents of each ``stratum`` and ``kind`` (good, bad or
+    unlabelled) exceed how many of the cutoffs of each signal."""
+    level = lambda signal: sum((F.expr(signal) > c).cast("int") for c in CUTOFFS)
+    levels = measured.where("NOT base_failed").select("doc_id", "stratum", *(level(s).alias(name) for name, s in SIGNALS.items()))
+    known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    kind = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "bad").otherwise("unlabelled")
+    return levels.join(known, "doc_id", "left").groupBy("stratum", kind.alias("kind"), *SIGNALS).agg(F.count("*").alias("docs"))
+
+
+def _ordered_rules(levels: DataFrame) -> DataFrame:
+    """Rules of each stratum in the order of their tests. Each ``step`` adds a
+    cutoff to the rule before it: first the one that tells bad documents from
+    unlabelled ones best. Good documents have no say in the order."""
+    cutoffs = F.array(*(
+        F.struct(F.lit(name).alias("signal"), F.lit(i).alias("level"), (F.col(name) >= i).alias("beyond"))
+        for name in SIGNALS for i in range(1, len(CUTOFFS) + 1)
+    ))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("docs"))), F.lit(0))
+    bad, unlabelled = F.col("kind") == "bad", F.col("kind") == "unlabelled"
+    shares = levels.select("stratum", "kind", "docs", F.explode(cutoffs).alias("c")).groupBy("stratum", "c.signal", "c.level").agg(
+        (total(bad & F.col("c.beyond")) / F.greatest(total(bad), F.lit(1))).alias("bad"),
+        (total(unlabelled & F.col("c.beyond")) / F.greatest(total(unlabelled), F.lit(1))).alias("unlabelled"),
+    )
+    order = Window.partitionBy("stratum").orderBy(F.desc(F.col("bad") - F.col("unlabelled")), "unlabelled", "level", "signal")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    strictest = lambda name: F.min(F.when(F.col("signal") == name, F.col("level"))).over(so_far).alias(f"{name}_from")
+    return shares.where(F.col("bad") >= MIN_LIFT * F.col("unlabelled")).select(
+        "stratum", F.row_number().over(order).alias("step"), *map(strictest, SIGNALS)
+    )
+
+
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, max_false: float, significance: float) -> DataFrame:
-    """The strictest certified rule per stratum (``lang``): a cutoff, or null,
-    for every signal.
+    """The strictest certified rule per stratum: a cutoff, or null, for every
+    signal.
 
     All good documents (``quality`` = 1) that the fixed rules keep form the
-    holdout. For each of ``PARTS`` a rule takes every signal's strictest cutoff
-    that rejects at most this part of ``max_false``. Each rule is one test of
-    the hypothesis that more than ``max_false`` of good documents exceed any
-    of its cutoffs. As the rules are chosen on the same documents,
-    ``significance`` is divided by the number of all possible ones.
+    holdout. Each rule is one test of the hypothesis that more than
+    ``max_false`` of good documents exceed any of its cutoffs. The order of the
+    rules does not depend on the holdout and the first failure ends the tests,
+    so every test of a stratum may use its whole significance level:
+    ``significance`` divided by the number of strata that have enough good
+    documents for any test to succeed.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    holdout = measured.where("NOT base_failed").join(good, "doc_id", "left_semi")
-    counts = stored(holdout.groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        *(F.count_if(F.expr(signal) > c).alias(f"{name}_{i}") for name, signal in SIGNALS.items() for i, c in enumerate(CUTOFFS)),
-    ))
-
-    def strictest(name: str, part: float) -> Column:
-        allowed = F.col("n") * (max_false * part)
-        return F.coalesce(*(F.when(F.col(f"{name}_{i}") <= allowed, F.lit(c)) for i, c in enumerate(CUTOFFS))).alias(name)
-
-    rules = stored(counts.select("stratum", "n", F.explode(F.array(*(
-        F.struct(F.lit(part).alias("part"), *(strictest(name, part) for name in SIGNALS)) for part in PARTS
-    ))).alias("rule")).select("stratum", "n", "rule.*"))
-    tests = holdout.join(rules, "stratum").groupBy(rules.columns).agg(F.count_if(beyond_cutoffs()).alias("k"))
-    level = significance / (max(counts.count(), 1) * (len(CUTOFFS) + 1) ** len(SIGNALS))
-    within = F.when(F.col("k") > F.col("n") * max_false, 1.0).otherwise(binomial_cdf(F.col("k"), F.col("n"), max_false))
-    best = tests.where(within <= level).groupBy("stratum").agg(F.max_by(F.struct(*SIGNALS), "part").alias("rule"))
-    return best.select("stratum", "rule.*")
+    levels = stored(_signal_levels(measured, labels))
+    good = levels.where("kind = 'good'")
+    fewest = math.log(significance) / math.log(1 - max_false)
+    strata = good.groupBy("stratum").agg(F.sum("docs").alias("n")).where(F.col("n") >= fewest).count()
+    rules = _ordered_rules(levels)
+    beyond = F.lit(False)
+    for name in SIGNALS:
+        beyond = beyond | F.coalesce(F.col(name) >= F.col(f"{name}_from"), F.lit(False))
+    tests = good.join(rules, "stratum").groupBy(rules.columns).agg(
+        F.sum("docs").alias("n"), F.sum(F.when(beyond, F.col("docs")).otherwise(0)).alias("k")
+    )
+    chance = F.when(F.col("k") > F.col("n") * max_false, 1.0).otherwise(binomial_cdf(F.col("k"), F.col("n"), max_false))
+    until_now = Window.partitionBy("stratum").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    passed = tests.withColumn("passed", F.min(chance <= significance / max(strata, 1)).over(until_now)).where("passed")
+    cutoff = lambda name: F.get(F.array(*map(F.lit, CUTOFFS)), F.col(f"{name}_from") - 1).alias(name)
+    return passed.groupBy("stratum").agg(F.max_by(F.struct(*map(cutoff, SIGNALS)), "step").alias("rule")).select("stratum", "rule.*")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, max_false: float = 0.01, significance: float = 0.05) -> DataFrame:
