@@ -3,7 +3,8 @@
 Well-formed e-mail addresses, IP addresses, card and phone numbers are found
 by patterns. Number runs and spelled-out addresses that these miss are
 candidates: labelling functions (format, words near the span, characters
-around it, check digit) vote on each, expectation maximisation estimates how
+around it, check digit, a gazetteer of first names and of assigned prefixes and
+domains) vote on each, expectation maximisation estimates how
 far each function can be trusted, and a naive Bayes classifier trained on the
 resulting probabilities decides.
 """
@@ -18,6 +19,12 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.tables import stored
 
+
+def _any_word(words: str, ignore_case: bool = True) -> str:
+    """A pattern for any of the words, also beside letters with accents."""
+    return rf"(?{'i' if ignore_case else ''}uU)\b(?:{'|'.join(words.split())})\b"
+
+
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
@@ -34,9 +41,34 @@ LOOSE = {
     "number": r"[0-9](?:[\x20().-]{0,2}[0-9]){7,}+",
 }
 LOOSE_HINTS = {"email": r"(?i)[\[(] ?at ?[\])]", "number": r"[0-9](?:[\x20().-]{0,2}[0-9]){7}"}
-# Words that announce personal data, and words that announce other numbers.
-PERSONAL_WORDS = r"(?i)\b(tel|phone|mobile|cell|fax|call|whatsapp|contact|mail|email|e-mail|card|visa|mastercard|amex|credit)\b"
-OTHER_WORDS = r"(?i)\b(isbn|issn|order|invoice|version|build|page|total|year|date|serial|part|price|id|no)\b"
+# Words that announce personal data, and words that announce other numbers, in
+# English, German, French and Spanish.
+PERSONAL_WORDS = _any_word(
+    "tel phone telephone mobile cell fax call whatsapp contact mail email e-mail card visa mastercard amex credit "
+    "telefon telefonnummer rufnummer handy mobil anruf anrufen kontakt karte kartennummer kreditkarte "
+    "téléphone portable appeler appelez contacter contactez courriel carte "
+    "teléfono telefono móvil movil celular llamar llame llama contacto correo tarjeta"
+)
+OTHER_WORDS = _any_word(
+    "isbn issn order invoice version build page total year date serial part price id no "
+    "bestellung bestellnummer rechnung seite jahr datum seriennummer preis "
+    "commande facture page année prix référence série "
+    "pedido factura página año fecha precio referencia serie"
+)
+# Gazetteer: frequent first names in the same languages, the top-level domains
+# of most addresses, the country codes of telephone numbers after an
+# international prefix, and the first digits of cards by issuer.
+FIRST_NAMES = _any_word(
+    "James John Robert Michael William David Richard Joseph Thomas Charles Mary Patricia Jennifer Linda Elizabeth Susan Sarah Karen "
+    "Hans Peter Klaus Wolfgang Jürgen Stefan Andreas Ursula Monika Petra Sabine Claudia Anna Julia "
+    "Jean Pierre Michel Philippe Nicolas François Marie Nathalie Isabelle Sylvie Catherine Camille "
+    "José Juan Antonio Manuel Francisco Carlos Javier Miguel María Carmen Ana Isabel Dolores Pilar Lucía", ignore_case=False
+)
+DOMAINS = r"(?i)(?:\.|dot[\])] ?)(?:com|org|net|edu|gov|info|io|eu|uk|us|ca|au|de|at|ch|fr|be|es|mx|ar)$"
+COUNTRY_CODES = (
+    "^(?:00|011)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|(?:2[1-69]|3[578]|42|5[09]|6[7-9]|8[058]|9[679])[0-9])"
+)
+ISSUERS = "^(?:4|5[1-5]|2[2-7]|3[04-8]|6[0245])"
 NEAR = 24
 
 _SPAN = "array<struct<kind:string,start:int,end:int,found:string>>"
@@ -85,10 +117,10 @@ def _of_kind(spans: Column, kind: str) -> Column:
     return F.array_sort(F.filter(spans, lambda s: s["kind"] == kind))
 
 
-def _candidates(text: Column) -> Column:
+def _candidates(text: Column, base: Column) -> Column:
     """Loose matches that no base span touches, each with its votes."""
     loose = F.concat(*(_matches(text, kind, LOOSE[kind], LOOSE_HINTS[kind]) for kind in LOOSE))
-    free = F.filter(loose, lambda c: ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    free = F.filter(loose, lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
 
     def judged(c: Column) -> Column:
         size = F.length(_digits(c["found"]))
@@ -97,6 +129,9 @@ def _candidates(text: Column) -> Column:
         after = F.substring(text, c["end"] + 1, F.lit(2))
         shape = r"^(?:[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|3[47][0-9]{13})$"
         vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
+        digits = _digits(c["found"])
+        listed = F.when(c["kind"] == "email", c["found"].rlike(DOMAINS)).when(size >= 13, digits.rlike(ISSUERS)).otherwise(digits.rlike(COUNTRY_CODES))
+        unassigned = (c["kind"] != "email") & (size > 15) & ~listed
         return F.struct(
             kind.alias("kind"), c["start"].alias("start"), c["end"].alias("end"),
             F.array(
@@ -104,11 +139,12 @@ def _candidates(text: Column) -> Column:
                 vote(before.rlike(PERSONAL_WORDS), before.rlike(OTHER_WORDS)),
                 vote(before.rlike(r"[:(]\s?$"), before.rlike(r"[A-Za-z0-9$#=_/.-]$") | after.rlike(r"^ ?[%A-Za-z0-9_/=]")),
                 vote((size >= 13) & F.call_function("luhn_check", _digits(c["found"])), (size > 15) & ~F.call_function("luhn_check", _digits(c["found"]))),
+                vote(listed | before.rlike(FIRST_NAMES), unassigned),
             ).alias("votes"),
             F.array(
                 kind, F.least(size, F.lit(20)).cast("string"),
                 F.regexp_extract(c["found"], r"[^0-9]", 0), F.regexp_extract(before, r"(.?)\s*$", 1).rlike("[:(]").cast("string"),
-                before.rlike(PERSONAL_WORDS).cast("string"),
+                before.rlike(PERSONAL_WORDS).cast("string"), before.rlike(FIRST_NAMES).cast("string"), listed.cast("string"),
             ).alias("features"),
         )
 
@@ -175,17 +211,19 @@ def find_personal_data(docs: DataFrame, min_odds: float = 9.0) -> DataFrame:
     rows are treated alike. Columns of other names are kept; ``base`` and
     ``spans`` are replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    base = F.concat(*(_base_spans(text, kind) for kind in KINDS))
-    found = stored(docs.drop("base", "spans").withColumn("_base", base).withColumn("_more", _candidates(text)))
+    text = F.coalesce("doc.text", F.lit(""))
+    # The columns of docs stay in a struct, apart from those added here.
+    found = docs.drop("base", "spans").select(F.struct("*").alias("doc"))
+    found = found.withColumn("base", F.concat(*(_base_spans(text, kind) for kind in KINDS)))
+    found = stored(found.withColumn("more", _candidates(text, F.col("base"))))
     # Votes and features take few values, so their groups do, too.
-    groups = found.select(F.explode("_more").alias("c")).groupBy("c.votes", "c.features").count().collect()
+    groups = found.select(F.explode("more").alias("c")).groupBy("c.votes", "c.features").count().collect()
     score = train_classifier([tuple(group) for group in groups])
     plain = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    more = F.transform(F.filter("_more", lambda c: score(c["features"]) >= math.log(min_odds)), plain)
-    both = F.concat(F.transform("_base", plain), more)
+    more = F.transform(F.filter("more", lambda c: score(c["features"]) >= math.log(min_odds)), plain)
+    both = F.concat(F.transform("base", plain), more)
     ordered = F.concat(*(_of_kind(both, kind) for kind in KINDS))
-    return found.select("*", F.transform("_base", plain).alias("base"), ordered.alias("spans")).drop("_base", "_more")
+    return found.select("doc.*", F.transform("base", plain).alias("base"), ordered.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:
