@@ -8,7 +8,7 @@ the current version, as the warehouse's analysts do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -16,23 +16,13 @@ from marketlake.functions import epoch_ms_utc_date, fill_otc, flag_to_int, locat
 from marketlake.operators.versions import current_versions
 from marketlake.plans import master
 from marketlake.plans.warehouse import QUARANTINE_TABLE as WAREHOUSE_QUARANTINE
-from marketlake.plans.warehouse import warehouse_table
+from marketlake.plans.warehouse import expand_links, link_runs, title_copies, warehouse_row_counts, warehouse_table
 from marketlake.store import Store
 
-ALL_TABLES = list(schemas.MASTER_TABLES) + list(schemas.WAREHOUSE_TABLES)
-
 
 def table_row_counts(store: Store) -> DataFrame:
     """Row count of every master and warehouse table (0 when empty)."""
-    parts = []
-    for name in ALL_TABLES:
-        schema = schemas.MASTER_TABLES.get(name) or schemas.WAREHOUSE_TABLES[name]
-        parts.append(store.read(name, schema).agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("table_name"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return master.master_row_counts(store).unionByName(warehouse_row_counts(store))
 
 
 def current_companies(store: Store) -> DataFrame:
@@ -190,17 +180,28 @@ def repeated_titles(store: Store) -> DataFrame:
     )
 
 
+def _weighted_mean(value: str, weight: str) -> Column:
+    """Mean of ``value``, each counted ``weight`` times; nulls do not count."""
+    return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(F.when(F.col(value).isNotNull(), F.col(weight))))
+
+
 def articles_per_topic(store: Store) -> DataFrame:
-    topics = warehouse_table(store, "dim_topics")
-    return (
-        warehouse_table(store, "fact_news_topics")
-        .join(topics, F.col("new_topic_topic_id") == F.col("topic_id"))
-        .groupBy("topic_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_links"),
-            F.countDistinct("new_topic_new_id").alias("n_articles"),
-            F.avg("new_topic_relevance_score").alias("avg_relevance"),
-        )
+    """A topic's links to the articles of one title overlap: only the longest
+    run is expanded to tell which articles it has."""
+    runs = link_runs(store, "fact_news_topics")
+    links = runs.groupBy("new_topic_topic_id").agg(
+        F.sum("n_links").alias("n_links"), _weighted_mean("new_topic_relevance_score", "n_links").alias("avg_relevance")
+    )
+    longest = runs.groupBy("new_topic_topic_id", "new_topic_new_id").agg(
+        F.max("n_links").alias("n_links"), F.lit(0).cast("long").alias("new_topic_id")
+    )
+    repeated = expand_links(longest.where("n_links > 1"), store.read("dim_news", schemas.DIM_NEWS), "new_topic_id", "new_topic_new_id")
+    articles = longest.where("n_links = 1").drop("n_links").unionByName(repeated).groupBy("new_topic_topic_id").agg(
+        F.countDistinct("new_topic_new_id").alias("n_articles")
+    )
+    topics = warehouse_table(store, "dim_topics").withColumnRenamed("topic_id", "new_topic_topic_id")
+    return links.join(articles, "new_topic_topic_id").join(topics, "new_topic_topic_id").select(
+        "topic_name", "n_links", "n_articles", "avg_relevance"
     )
 
 
@@ -219,18 +220,31 @@ def _company_tickers(store: Store) -> DataFrame:
 BULLISH_LABELS = ["Bullish", "Somewhat-Bullish"]
 
 
+def _mentions_by_day(store: Store) -> DataFrame:
+    """Links between companies and articles with the ticker and the article's
+    day. A row counts for ``n_articles`` links, those to the articles that one
+    title has on that day."""
+    runs = link_runs(store, "fact_news_companies").join(
+        _company_tickers(store), F.col("new_company_company_id") == F.col("company_id")
+    )
+    single = runs.where("n_links = 1").join(_news_day(store), F.col("new_company_new_id") == F.col("new_id")).drop("new_id")
+    copies = title_copies(store.read("dim_news", schemas.DIM_NEWS)).join(_news_day(store), "new_id")
+    days = copies.groupBy("first_new_id", "date").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.max("copy_no").alias("_last_copy")
+    )
+    repeated = runs.where("n_links > 1").join(
+        days, (F.col("new_company_new_id") == F.col("first_new_id")) & (F.col("_last_copy") <= F.col("n_links"))
+    ).drop("first_new_id", "_last_copy")
+    return single.withColumn("n_articles", F.lit(1).cast("long")).unionByName(repeated)
+
+
 def sentiment_by_ticker_day(store: Store) -> DataFrame:
-    bridge = warehouse_table(store, "fact_news_companies")
-    return (
-        bridge.join(_company_tickers(store), F.col("new_company_company_id") == F.col("company_id"))
-        .join(_news_day(store), F.col("new_company_new_id") == F.col("new_id"))
-        .groupBy("company_ticket", "date")
-        .agg(
-            F.count(F.lit(1)).alias("n_mentions"),
-            F.avg("new_company_ticker_sentiment_score").alias("avg_sentiment"),
-            F.avg("new_company_relevance_score").alias("avg_relevance"),
-            F.count_if(F.col("new_company_ticker_sentiment_label").isin(*BULLISH_LABELS)).alias("n_bullish"),
-        )
+    bullish = F.col("new_company_ticker_sentiment_label").isin(*BULLISH_LABELS)
+    return _mentions_by_day(store).groupBy("company_ticket", "date").agg(
+        F.sum("n_articles").alias("n_mentions"),
+        _weighted_mean("new_company_ticker_sentiment_score", "n_articles").alias("avg_sentiment"),
+        _weighted_mean("new_company_relevance_score", "n_articles").alias("avg_relevance"),
+        F.sum(F.when(bullish, F.col("n_articles")).otherwise(0)).alias("n_bullish"),
     )
 
 
@@ -246,13 +260,7 @@ def news_and_volume_by_company_day(store: Store) -> DataFrame:
         .groupBy("company_ticket", "date")
         .agg(F.sum("candle_volume").alias("volume"), F.count(F.lit(1)).alias("n_candles"))
     )
-    mentions = (
-        warehouse_table(store, "fact_news_companies")
-        .join(tickers, F.col("new_company_company_id") == F.col("company_id"))
-        .join(_news_day(store), F.col("new_company_new_id") == F.col("new_id"))
-        .groupBy("company_ticket", "date")
-        .agg(F.count(F.lit(1)).alias("n_mentions"))
-    )
+    mentions = _mentions_by_day(store).groupBy("company_ticket", "date").agg(F.sum("n_articles").alias("n_mentions"))
     both = candles.join(mentions, ["company_ticket", "date"], "full_outer")
     return both.select(
         "company_ticket", "date", "volume",
